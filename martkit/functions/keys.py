@@ -28,12 +28,13 @@ def number_in_order(
     out: str,
     start: int | Column = 0,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out`` = start + 1, 2, ... following the order (prefix..., seq).
+    """Add ``out`` = start + 1, 2, ... following the order (prefix..., seq, tiebreak...).
 
     ``prefix`` columns must be non-null and ``seq`` a non-null integral column;
-    together they must be unique per row. The result equals
-    ``start + row_number() OVER (ORDER BY prefix..., seq)``.
+    together with ``tiebreak`` they must be unique per row. The result equals
+    ``start + row_number() OVER (ORDER BY prefix..., seq, tiebreak...)``.
     """
     prefix = list(prefix)
     bucket_cols = prefix + ["_nb_bucket"]
@@ -45,7 +46,7 @@ def number_in_order(
     offsets = counts.select(
         *bucket_cols, F.coalesce(F.sum("_nb_n").over(before), F.lit(0)).alias("_nb_offset")
     )
-    within = Window.partitionBy(*bucket_cols).orderBy(seq)
+    within = Window.partitionBy(*bucket_cols).orderBy(seq, *tiebreak)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         keyed.join(offsets, on=bucket_cols, how="inner")
@@ -71,6 +72,8 @@ def first_by_order(
     The position of the first row is kept as struct column ``first_col``.
     """
     pos = F.struct(*[F.col(c) for c in order])
+    if not attrs:
+        return df.groupBy(*keys).agg(F.min(pos).alias(first_col))
     val = F.struct(*[F.col(c) for c in attrs])
     agg = df.groupBy(*keys).agg(
         F.min_by(val, pos).alias("_fb_val"), F.min(pos).alias(first_col)

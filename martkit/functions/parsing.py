@@ -37,8 +37,8 @@ def text_or_null(col: Column | str) -> Column:
 def parse_extract_date(col: Column | str) -> Column:
     c = _c(col)
     return (
-        F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, F.lit("M/d/yyyy")))
-        .when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy"))
+        .when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     )
 
 
