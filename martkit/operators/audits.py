@@ -255,3 +255,104 @@ def load_summary(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFram
     out = p.crossJoin(c).crossJoin(r).crossJoin(f)
     return out.select(*[F.col(x).cast("long") for x in
                         ("products", "customers", "customer_versions", "current_versions", "regions", "sales", "orders")])
+
+
+# Reference SQL for DuckDB over views named after the warehouse tables; tests
+# compare the Spark results with it.
+
+def _check_constraints_sql() -> str:
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{key}' AS column_name, 'primary_key' AS rule, "
+            f"(SELECT COALESCE(SUM(n), 0) FROM (SELECT {key}, COUNT(*) AS n FROM {table} GROUP BY {key}) "
+            f"WHERE {key} IS NULL OR n > 1) AS violations"
+        )
+        for c in NOT_NULL_COLUMNS.get(table, ()):
+            parts.append(
+                f"SELECT '{table}', '{c}', 'not_null', (SELECT COUNT(*) FROM {table} WHERE {c} IS NULL)"
+            )
+        for c, limit in MAX_LENGTHS.get(table, {}).items():
+            parts.append(
+                f"SELECT '{table}', '{c}', 'max_length', (SELECT COUNT(*) FROM {table} WHERE length({c}) > {limit})"
+            )
+    parts.append("SELECT 'fact_sales', 'quantity', 'range', (SELECT COUNT(*) FROM fact_sales WHERE quantity < 0)")
+    parts.append(
+        "SELECT 'fact_sales', 'discount', 'range', "
+        "(SELECT COUNT(*) FROM fact_sales WHERE discount < 0 OR discount > 1)"
+    )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM ({body}) WHERE violations > 0"
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT sale_key, 'product_key' AS column_name, CAST(product_key AS BIGINT) AS value FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_key = f.product_key)
+UNION ALL
+SELECT sale_key, 'customer_key', CAST(customer_key AS BIGINT) FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_key = f.customer_key)
+UNION ALL
+SELECT sale_key, 'region_key', CAST(region_key AS BIGINT) FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_region d WHERE d.region_key = f.region_key)
+UNION ALL
+SELECT sale_key, 'date_key', CAST(date_key AS BIGINT) FROM fact_sales
+WHERE TRY_STRPTIME(CAST(date_key AS VARCHAR), '%Y%m%d') IS NULL OR date_key NOT BETWEEN 20200101 AND 20261231
+   OR date_key IS NULL
+"""
+
+NATURAL_KEY_DUPLICATES_SQL = """
+SELECT 'dim_product' AS table_name, product_id AS natural_key, COUNT(*) AS n,
+       list(CAST(product_key AS BIGINT) ORDER BY product_key) AS keys
+FROM dim_product GROUP BY product_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'dim_region', region_name, COUNT(*), list(CAST(region_key AS BIGINT) ORDER BY region_key)
+FROM dim_region GROUP BY region_name HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'dim_customer', customer_id, COUNT(*), list(CAST(customer_key AS BIGINT) ORDER BY customer_key)
+FROM dim_customer WHERE is_current GROUP BY customer_id HAVING COUNT(*) > 1
+"""
+
+DUPLICATE_FACT_LOADS_SQL = """
+SELECT sale_key, kept_key FROM (
+  SELECT sale_key, MIN(sale_key) OVER (
+    PARTITION BY sale_id, date_key, product_key, customer_key, region_key, quantity, discount, total_amount, profit
+  ) AS kept_key
+  FROM fact_sales
+) WHERE sale_key <> kept_key
+"""
+
+CUSTOMER_VERSION_AUDIT_SQL = """
+WITH v AS (
+  SELECT *, LAG(end_date) OVER (PARTITION BY customer_id ORDER BY start_date, customer_key) AS prev_end
+  FROM dim_customer
+), c AS (
+  SELECT customer_id,
+         COUNT(*) FILTER (WHERE is_current) AS cur,
+         COUNT(*) FILTER (WHERE end_date < start_date) AS inverted,
+         COUNT(*) FILTER (WHERE (is_current AND end_date <> DATE '9999-12-31')
+                             OR (NOT is_current AND end_date = DATE '9999-12-31')) AS bad_flag,
+         COUNT(*) FILTER (WHERE start_date < prev_end) AS overlap,
+         COUNT(*) FILTER (WHERE start_date > prev_end) AS gap
+  FROM v GROUP BY customer_id
+)
+SELECT customer_id, problem, CAST(n AS BIGINT) AS n FROM (
+  SELECT customer_id, 'no_current' AS problem, CASE WHEN cur = 0 THEN 1 ELSE 0 END AS n FROM c
+  UNION ALL SELECT customer_id, 'several_current', CASE WHEN cur > 1 THEN cur ELSE 0 END FROM c
+  UNION ALL SELECT customer_id, 'inverted', inverted FROM c
+  UNION ALL SELECT customer_id, 'bad_flag', bad_flag FROM c
+  UNION ALL SELECT customer_id, 'overlap', overlap FROM c
+  UNION ALL SELECT customer_id, 'gap', gap FROM c
+) WHERE n > 0
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT (SELECT COUNT(*) FROM dim_product) AS products,
+       (SELECT COUNT(DISTINCT customer_id) FROM dim_customer) AS customers,
+       (SELECT COUNT(*) FROM dim_customer) AS customer_versions,
+       (SELECT COUNT(*) FROM dim_customer WHERE is_current) AS current_versions,
+       (SELECT COUNT(*) FROM dim_region) AS regions,
+       (SELECT COUNT(*) FROM fact_sales) AS sales,
+       (SELECT COUNT(DISTINCT sale_id) FROM fact_sales) AS orders
+"""

@@ -99,3 +99,19 @@ def top_rules(rules: DataFrame, n: int = 15) -> DataFrame:
         "lift",
     )
     return text.orderBy(F.desc("lift"), F.asc("antecedents"), F.asc("consequents")).limit(n)
+
+
+# Reference SQL for DuckDB over views named fact_sales and dim_product; tests
+# compare the Spark results with it.
+_ORDER_ITEMS_SQL = """
+SELECT f.sale_id, list_sort(list(DISTINCT p.sub_category) FILTER (WHERE p.sub_category IS NOT NULL)) AS items
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY f.sale_id
+"""
+
+BUILD_BASKETS_SQL = f"SELECT sale_id, items FROM ({_ORDER_ITEMS_SQL}) WHERE len(items) >= 2"
+
+BASKET_STATS_SQL = f"""
+SELECT COUNT(*) FILTER (WHERE len(items) >= 2) AS multi_item_orders, COUNT(*) AS total_orders
+FROM ({_ORDER_ITEMS_SQL})
+"""

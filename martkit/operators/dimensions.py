@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import OPEN_END_DATE, date_key, is_weekend, padded_day_name, padded_month_name
 from martkit.functions.keys import first_by_order, number_in_order
+from martkit.operators.cleaning import CLEAN_ORDER_LINES_SQL
 
 FILE_ORDER = ("source_file", "line_no")
 
@@ -105,3 +106,47 @@ def build_dim_date(spark: SparkSession, start: date, end: date, pad_names: bool
         day_name.alias("day_of_week"),
         is_weekend("full_date").alias("is_weekend"),
     )
+
+
+# Reference SQL for DuckDB over views of the extract and warehouse tables;
+# tests compare the Spark results with it. Load date 2026-04-01.
+
+def _first_lines_sql(key: str) -> str:
+    return f"""clean AS ({CLEAN_ORDER_LINES_SQL}),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY source_file, line_no) AS rn FROM clean
+  ) WHERE rn = 1
+)"""
+
+
+BUILD_DIM_PRODUCT_SQL = f"""
+WITH {_first_lines_sql("product_id")}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS product_key,
+       product_id, product_name, category, sub_category
+FROM firsts
+"""
+
+BUILD_DIM_CUSTOMER_SQL = f"""
+WITH {_first_lines_sql("customer_id")}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS customer_key,
+       customer_id, customer_name, segment, city, state,
+       DATE '2026-04-01' AS start_date, DATE '9999-12-31' AS end_date, TRUE AS is_current
+FROM firsts
+"""
+
+BUILD_DIM_REGION_SQL = f"""
+WITH {_first_lines_sql("region")}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS region_key,
+       region AS region_name, 'United States' AS country
+FROM firsts
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""
+WITH {_first_lines_sql("product_id")},
+new AS (SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_id = f.product_id))
+SELECT CAST((SELECT COALESCE(MAX(product_key), 0) FROM dim_product)
+            + ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS product_key,
+       product_id, product_name, category, sub_category
+FROM new
+"""

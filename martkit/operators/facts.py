@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.keys import number_in_order
+from martkit.operators.cleaning import CLEAN_ORDER_LINES_SQL
 
 FACT_COLUMNS = (
     "sale_key",
@@ -101,3 +102,40 @@ def build_fact_sales(clean: DataFrame, dim_product: DataFrame, dim_customer: Dat
     """
     keyed = with_surrogate_keys(clean, dim_product, dim_customer, dim_region)
     return fact_rows(keyed, start_after), unresolved_keys(keyed)
+
+
+def _keyed_sql() -> str:
+    return f"""clean AS ({CLEAN_ORDER_LINES_SQL}),
+pk AS (SELECT product_id, MAX(product_key) AS product_key FROM dim_product GROUP BY product_id),
+ck AS (SELECT customer_id, MAX(customer_key) AS customer_key FROM dim_customer WHERE is_current GROUP BY customer_id),
+rk AS (SELECT region_name, MAX(region_key) AS region_key FROM dim_region GROUP BY region_name),
+keyed AS (
+  SELECT c.*, pk.product_key, ck.customer_key, rk.region_key
+  FROM clean c
+  LEFT JOIN pk ON pk.product_id = c.product_id
+  LEFT JOIN ck ON ck.customer_id = c.customer_id
+  LEFT JOIN rk ON rk.region_name = c.region
+)"""
+
+
+# Reference SQL for DuckDB; tests compare the Spark results with it.
+BUILD_FACT_SALES_SQL = f"""
+WITH {_keyed_sql()}
+SELECT CAST((SELECT COALESCE(MAX(sale_key), 0) FROM fact_sales)
+            + ROW_NUMBER() OVER (ORDER BY source_file, line_no) AS BIGINT) AS sale_key,
+       order_id AS sale_id, date_key, product_key, customer_key, region_key,
+       quantity, discount, sales AS total_amount, profit
+FROM keyed
+WHERE product_key IS NOT NULL AND customer_key IS NOT NULL AND region_key IS NOT NULL
+"""
+
+RESOLVE_NATURAL_KEYS_SQL = f"""
+WITH {_keyed_sql()}
+SELECT source_file, line_no, missing FROM (
+  SELECT source_file, line_no,
+         list_filter([CASE WHEN product_key IS NULL THEN 'product' END,
+                      CASE WHEN customer_key IS NULL THEN 'customer' END,
+                      CASE WHEN region_key IS NULL THEN 'region' END], lambda x: x IS NOT NULL) AS missing
+  FROM keyed
+) WHERE len(missing) > 0
+"""

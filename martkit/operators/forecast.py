@@ -246,3 +246,19 @@ def backtest(series: DataFrame, holdout: int = 6) -> DataFrame:
     return n_train.crossJoin(scores).select(
         F.col("n_train").cast("long"), "n_holdout", "mape", "naive_mape", "coverage"
     )
+
+
+# Reference SQL for DuckDB over a view named fact_sales; tests compare the
+# Spark results with it.
+MONTHLY_REVENUE_SERIES_SQL = """
+SELECT CAST(date_trunc('month', d) AS DATE) AS ds, CAST(SUM(total_amount) AS DOUBLE) AS y
+FROM (SELECT total_amount, CAST(TRY_STRPTIME(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM fact_sales)
+WHERE d IS NOT NULL GROUP BY 1
+"""
+
+FUTURE_MONTHS_SQL = f"""
+WITH s AS ({MONTHLY_REVENUE_SERIES_SQL})
+SELECT ds, FALSE AS is_future FROM s
+UNION ALL
+SELECT CAST((SELECT MAX(ds) FROM s) + to_months(CAST(i AS INTEGER)) AS DATE), TRUE FROM range(1, 7) t(i)
+"""

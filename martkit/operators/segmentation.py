@@ -217,3 +217,29 @@ def segment_count_sweep(zscores: DataFrame, ks: Sequence[int] = tuple(range(2, 9
         return [(k, kmeans_best_of(points, Z_FEATURES, k, seeds)[1]) for k in ks]
     finally:
         points.unpersist()
+
+
+# Reference SQL for DuckDB over views named fact_sales and dim_customer; tests
+# compare the Spark results with it.
+RFM_FEATURES_SQL = """
+WITH j AS (
+  SELECT c.customer_id, f.sale_id, f.total_amount,
+         CAST(TRY_STRPTIME(CAST(f.date_key AS VARCHAR), '%Y%m%d') AS DATE) AS d
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+), k AS (SELECT * FROM j WHERE d IS NOT NULL),
+s AS (SELECT MAX(d) + 1 AS snap FROM k)
+SELECT customer_id, CAST(date_diff('day', MAX(d), (SELECT snap FROM s)) AS INTEGER) AS recency,
+       COUNT(DISTINCT sale_id) AS frequency, CAST(SUM(total_amount) AS DOUBLE) AS monetary
+FROM k GROUP BY customer_id
+"""
+
+RFM_ZSCORES_SQL = f"""
+WITH r AS ({RFM_FEATURES_SQL}),
+s AS (SELECT AVG(recency) AS mr, STDDEV_POP(recency) AS sr, AVG(frequency) AS mf, STDDEV_POP(frequency) AS sf,
+             AVG(monetary) AS mm, STDDEV_POP(monetary) AS sm FROM r)
+SELECT customer_id,
+       CASE WHEN sr = 0 THEN 0.0 ELSE (recency - mr) / sr END AS z_recency,
+       CASE WHEN sf = 0 THEN 0.0 ELSE (frequency - mf) / sf END AS z_frequency,
+       CASE WHEN sm = 0 THEN 0.0 ELSE (monetary - mm) / sm END AS z_monetary
+FROM r, s
+"""

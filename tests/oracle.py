@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -38,6 +39,8 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         lst = v.tolist()
         if isinstance(lst, list):
