@@ -154,3 +154,46 @@ def test_constant_feature_standardises_to_zero(spark):
     z = segmentation.rfm_zscores(df).orderBy("customer_id").collect()
     assert [r.z_recency for r in z] == [0.0, 0.0]
     assert [r.z_frequency for r in z] == [-1.0, 1.0]
+
+
+def _kmeanspp_best_cost(points, k, seeds=range(42, 52)):
+    """Best cost of seeded k-means++ starts followed by Lloyd iterations, in NumPy."""
+    import numpy as np
+
+    best = None
+    for seed in seeds:
+        rng = np.random.default_rng(seed)
+        centers = [points[rng.integers(len(points))]]
+        for _ in range(1, k):
+            d = np.min(((points[:, None, :] - np.array(centers)[None]) ** 2).sum(-1), axis=1)
+            centers.append(points[rng.choice(len(points), p=d / d.sum())])
+        c = np.array(centers)
+        for _ in range(300):
+            labels = np.argmin(((points[:, None, :] - c[None]) ** 2).sum(-1), axis=1)
+            new = np.array([points[labels == j].mean(0) if (labels == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        cost = float(((points - c[labels]) ** 2).sum())
+        best = cost if best is None else min(best, cost)
+    return best
+
+
+def test_kmeans_cost_and_local_optimum_on_warehouse(spark, sf001):
+    import numpy as np
+
+    from martkit.plans import analytics
+
+    z = analytics.rfm_zscores(spark, sf001).cache()
+    assigned, cost = segmentation.kmeans_best_of(
+        z.select("customer_id", *segmentation.Z_FEATURES), segmentation.Z_FEATURES, 4
+    )
+    rows = assigned.collect()
+    pts = np.array([[r[c] for c in segmentation.Z_FEATURES] for r in rows])
+    seg = np.array([r.segment for r in rows])
+    means = np.array([pts[seg == j].mean(0) for j in range(4)])
+    nearest = np.argmin(((pts[:, None, :] - means[None]) ** 2).sum(-1), axis=1)
+    own = ((pts - means[seg]) ** 2).sum(-1)
+    best = ((pts - means[nearest]) ** 2).sum(-1)
+    assert np.all(own <= best + 1e-9)
+    assert cost <= 1.02 * _kmeanspp_best_cost(pts, 4)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from oracle import assert_same_rows, run_sql
 
@@ -27,10 +29,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, sf001, name, sql, ordered):
-    actual = getattr(jobs, name)(spark, sf001).toPandas()
-    expected = run_sql(sql, sf001)
+def test_report_matches_sql(spark, data_root, folder, name, sql, ordered):
+    where = os.path.join(data_root, folder)
+    actual = getattr(jobs, name)(spark, where).toPandas()
+    expected = run_sql(sql, where)
     assert len(actual) > 0
     assert_same_rows(actual, expected, ordered=ordered)
 
