@@ -113,34 +113,31 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Fact rows whose keys match no dimension row, or whose date is outside the calendar.
 
-    Each check is a left anti-join of the fact's (sale_key, key) pair against the
-    dimension's distinct keys; the calendar check is an expression, not a join.
+    The fact is scanned once: each dimension contributes its distinct keys to
+    a left join (no fan-out, and adaptive execution broadcasts small key sets),
+    the calendar check is an expression, and the misses are unpivoted.
     """
     checks = [
         ("product_key", dim_product),
         ("customer_key", dim_customer),
         ("region_key", dim_region),
     ]
-    parts = []
+    base = fact.select("sale_key", "product_key", "customer_key", "region_key", "date_key")
     for key, dim in checks:
-        keys = dim.select(key).distinct()
-        parts.append(
-            fact.select("sale_key", key)
-            .join(keys, key, "left_anti")
-            .select("sale_key", F.lit(key).alias("column_name"), F.col(key).cast("long").alias("value"))
-        )
+        known = dim.select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
+        base = base.join(known, key, "left")
     lo = calendar_start.year * 10000 + calendar_start.month * 100 + calendar_start.day
     hi = calendar_end.year * 10000 + calendar_end.month * 100 + calendar_end.day
-    in_calendar = date_from_key("date_key").isNotNull() & F.col("date_key").between(lo, hi)
-    parts.append(
-        fact.where(~F.coalesce(in_calendar, F.lit(False))).select(
-            "sale_key", F.lit("date_key").alias("column_name"), F.col("date_key").cast("long").alias("value")
-        )
+    in_calendar = F.coalesce(date_from_key("date_key").isNotNull() & F.col("date_key").between(lo, hi), F.lit(False))
+    misses = [
+        F.when(F.col(f"_has_{key}").isNull(), F.struct(F.lit(key).alias("column_name"), F.col(key).cast("long").alias("value")))
+        for key, _ in checks
+    ]
+    misses.append(
+        F.when(~in_calendar, F.struct(F.lit("date_key").alias("column_name"), F.col("date_key").cast("long").alias("value")))
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    exploded = base.select("sale_key", F.explode(F.filter(F.array(*misses), lambda m: m.isNotNull())).alias("_m"))
+    return exploded.select("sale_key", F.col("_m.column_name").alias("column_name"), F.col("_m.value").alias("value"))
 
 
 def natural_key_duplicates(dim_product: DataFrame, dim_region: DataFrame, dim_customer: DataFrame) -> DataFrame:
