@@ -254,7 +254,7 @@ def load_summary(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFram
                         ("products", "customers", "customer_versions", "current_versions", "regions", "sales", "orders")])
 
 
-# Reference SQL for DuckDB over views named after the warehouse tables; tests
+# Check SQL for DuckDB over views named after the warehouse tables; tests
 # compare the Spark results with it.
 
 def _check_constraints_sql() -> str:

@@ -101,7 +101,7 @@ def top_rules(rules: DataFrame, n: int = 15) -> DataFrame:
     return text.orderBy(F.desc("lift"), F.asc("antecedents"), F.asc("consequents")).limit(n)
 
 
-# Reference SQL for DuckDB over views named fact_sales and dim_product; tests
+# Check SQL for DuckDB over views named fact_sales and dim_product; tests
 # compare the Spark results with it.
 _ORDER_ITEMS_SQL = """
 SELECT f.sale_id, list_sort(list(DISTINCT p.sub_category) FILTER (WHERE p.sub_category IS NOT NULL)) AS items

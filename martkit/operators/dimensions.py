@@ -108,7 +108,7 @@ def build_dim_date(spark: SparkSession, start: date, end: date, pad_names: bool
     )
 
 
-# Reference SQL for DuckDB over views of the extract and warehouse tables;
+# Check SQL for DuckDB over views of the extract and warehouse tables;
 # tests compare the Spark results with it. Load date 2026-04-01.
 
 def _first_lines_sql(key: str) -> str:

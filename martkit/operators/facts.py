@@ -118,7 +118,7 @@ keyed AS (
 )"""
 
 
-# Reference SQL for DuckDB; tests compare the Spark results with it.
+# Check SQL for DuckDB; tests compare the Spark results with it.
 BUILD_FACT_SALES_SQL = f"""
 WITH {_keyed_sql()}
 SELECT CAST((SELECT COALESCE(MAX(sale_key), 0) FROM fact_sales)

@@ -248,7 +248,7 @@ def backtest(series: DataFrame, holdout: int = 6) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over a view named fact_sales; tests compare the
+# Check SQL for DuckDB over a view named fact_sales; tests compare the
 # Spark results with it.
 MONTHLY_REVENUE_SERIES_SQL = """
 SELECT CAST(date_trunc('month', d) AS DATE) AS ds, CAST(SUM(total_amount) AS DOUBLE) AS y

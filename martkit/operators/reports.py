@@ -21,13 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import (
-    date_from_key,
-    is_weekend,
-    key_month,
-    key_year,
-    padded_month_name,
-)
+from martkit.functions.dates import date_from_key, is_weekend, padded_month_name
 
 MONEY_SUM = "decimal(22,2)"
 MONEY_AVG = "decimal(16,6)"
@@ -59,7 +53,7 @@ def _by_key(fact: DataFrame, keys: list[str], with_profit: bool = False, with_qt
     return fact.groupBy(*keys).agg(*aggs)
 
 
-# Reference SQL for each report, written for DuckDB over views named after the
+# Check SQL for each report, written for DuckDB over views named after the
 # warehouse tables; tests compare the Spark results with it.
 
 REVENUE_BY_REGION_SQL = """

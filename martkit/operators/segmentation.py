@@ -219,7 +219,7 @@ def segment_count_sweep(zscores: DataFrame, ks: Sequence[int] = tuple(range(2, 9
         points.unpersist()
 
 
-# Reference SQL for DuckDB over views named fact_sales and dim_customer; tests
+# Check SQL for DuckDB over views named fact_sales and dim_customer; tests
 # compare the Spark results with it.
 RFM_FEATURES_SQL = """
 WITH j AS (

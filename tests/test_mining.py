@@ -30,7 +30,10 @@ def _facts(spark, orders):
 
 def _brute_rules(baskets_list, min_support, min_conf):
     n = len(baskets_list)
-    count = lambda s: sum(1 for b in baskets_list if s <= b)
+
+    def count(s):
+        return sum(1 for b in baskets_list if s <= b)
+
     items = sorted(set().union(*baskets_list))
     frequent = {}
     for k in range(1, len(items) + 1):

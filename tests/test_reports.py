@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the sf0.01 warehouse tables."""
+"""Reports against their check SQL on the sf0.01 warehouse tables."""
 
 from __future__ import annotations
 
