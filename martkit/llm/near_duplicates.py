@@ -6,13 +6,14 @@
    trees of the forest. Texts whose order starts alike share a region of a tree.
    Within a region, a text's neighbour has the longest common prefix with it, so
    that the comparison is as deep as the region is dense. Each text is compared
-   with its best neighbour and with the text that is closest to what most of the
+   with its neighbour and with the text that is closest to what most of the
    region agrees on, which is the original where a region holds its copies.
-3. Candidates are confirmed on the full shingle sets, and confirmed links are
-   joined to components.
-4. A region may still hold texts of different components. All pairs between
-   these are compared, so that no link is lost; pairs within a component needn't
-   be. Large regions are split into blocks for both steps.
+3. Texts that are joined by such likely pairs form a cluster. Within it, links
+   are confirmed on the full shingle sets. Only texts that aren't connected yet
+   are compared, so that a cluster of many copies takes few comparisons, but all
+   of these are, so that no component is split.
+4. Clusters of more than ``BLOCK`` texts are first handled in blocks. Then the
+   texts outside a cluster's largest component are compared with every block.
 
 Two texts of the threshold's similarity, 0.8, miss each other in all trees with
 a probability below 0.001, and the more similar they are the less.
@@ -38,7 +39,7 @@ HASHES = TREES * DEPTH
 #: Signatures that agree in a smaller share of places than this below the threshold aren't compared in full:
 #: 3.6 standard deviations of the estimate.
 MARGIN = 0.12
-#: Texts of a region that are compared in one piece of work.
+#: Texts of a region or cluster that are compared in one piece of work.
 BLOCK = 4096
 
 SKETCH = StructType([
@@ -123,35 +124,62 @@ def _neighbours(least_alike: float):
     def work(table: pa.Table) -> tuple[np.ndarray, ...]:
         ids, marks, starts = table.column("id").to_numpy(), _signatures(table), _starts(table)
         later = np.setdiff1d(np.arange(1, len(ids)), starts)
-        pairs = [(ids[later], ids[later - 1], (marks[later] == marks[later - 1]).mean(1), np.zeros(len(later), np.int32))]
+        pairs = [(later, later - 1)]
         for a, b in zip(starts[:-1], starts[1:]):
             if b - a > 2:
-                part = marks[a:b]
-                order = np.sort(part, axis=0)
-                # The value in the middle of a sorted column is the majority's, if there is one.
-                agreed = order[(b - a) // 2]
-                centre = a + int((part == agreed).sum(1).argmax())
-                alike = (part == marks[centre]).mean(1)
-                pairs.append((ids[a:b], np.full(b - a, ids[centre]), alike, np.ones(b - a, np.int32)))
-        a, b, alike, kind = (np.concatenate(x) for x in zip(*pairs))
-        good = (alike >= least_alike) & (a != b)
-        return a[good], b[good], alike[good], kind[good]
+                pairs.append((np.arange(a, b), np.full(b - a, a + _centre(marks[a:b]))))
+        x, y = (np.concatenate(p) for p in zip(*pairs))
+        good = ((marks[x] == marks[y]).mean(1) >= least_alike) & (ids[x] != ids[y])
+        return ids[x[good]], ids[y[good]]
 
     return work
 
 
-def _across(least_alike: float):
-    """Compare all texts of a region that are of different components; ``loose`` rows are outside its largest one."""
+def _centre(marks: np.ndarray) -> int:
+    """The row that agrees most with the others: with the middle value of each sorted column, the majority's if there is one."""
+    agreed = np.sort(marks, axis=0)[len(marks) // 2]
+    return int((marks == agreed).sum(1).argmax())
+
+
+def _confirmed(least_alike: float, percent: int):
+    """Connect the texts of each cluster by links that hold on the full sets; yields a star for each component.
+
+    Rows that aren't at home in a block are only compared with those that are.
+    """
+
+    def connect_group(ids, component, home, marks, sets) -> list[tuple[int, int]]:
+        names, group = np.unique(component, return_inverse=True)
+        made = []
+        if not home.any():
+            return made
+
+        def try_link(x: int, y: int) -> None:
+            nonlocal group
+            shared = int((sets[y][np.minimum(np.searchsorted(sets[y], sets[x]), len(sets[y]) - 1)] == sets[x]).sum())
+            if 100 * shared >= percent * (len(sets[x]) + len(sets[y]) - shared):
+                made.append((component[x], component[y]))
+                group = np.where(group == group[y], group[x], group)
+
+        centre = np.flatnonzero(home)[_centre(marks[home])]
+        for x in np.flatnonzero((marks == marks[centre]).mean(1) >= least_alike):
+            if group[x] != group[centre]:
+                try_link(x, centre)
+        largest = np.bincount(group).argmax()
+        for x in np.flatnonzero(group != largest):
+            alike = (marks == marks[x]).mean(1)
+            near = np.flatnonzero((alike >= least_alike) & home & (group != group[x]))
+            for y in near[np.argsort(-alike[near], kind="stable")]:
+                if group[x] != group[y]:
+                    try_link(x, y)
+        return made
 
     def work(table: pa.Table) -> tuple[np.ndarray, ...]:
-        ids, component, loose = (table.column(c).to_numpy(zero_copy_only=False) for c in ("id", "component", "loose"))
-        marks, starts, found = _signatures(table), _starts(table), [(np.zeros(0, np.int64),) * 2]
+        ids, component, home = (table.column(c).to_numpy(zero_copy_only=False) for c in ("id", "component", "home"))
+        marks, starts, made = _signatures(table), _starts(table), []
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         for a, b in zip(starts[:-1], starts[1:]):
-            for x in a + np.flatnonzero(loose[a:b]):
-                other = a + np.flatnonzero((component[a:b] != component[x]) & (~loose[a:b] | (ids[a:b] < ids[x])))
-                near = other[(marks[other] == marks[x]).mean(1) >= least_alike]
-                found.append((np.full(len(near), ids[x]), ids[near]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+            made += connect_group(ids[a:b], component[a:b], home[a:b], marks[a:b], sets[a:b])
+        return tuple(np.array(made, np.int64).reshape(-1, 2).T)
 
     return work
 
@@ -160,30 +188,48 @@ def _sorted_groups(rows: DataFrame) -> DataFrame:
     return rows.repartition("region", "block").sortWithinPartitions("region", "block", "signature", "id")
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets are similar enough."""
-    pairs = persist(pairs, "candidates")
-    wanted = persist(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate_texts")
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(send_if_small(wanted), "id", "left_semi")
+def _likely_pairs(texts: DataFrame, least_alike: float) -> DataFrame:
+    """Pairs of texts that are neighbours in a tree, or a text and its region's centre, with similar signatures."""
+    placed = texts.select("id", F.posexplode("trees").alias("tree", "region"))
+    crowded = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    deep = f"tree * {DEPTH} + {DEPTH}"  # each tree goes on where its own part of the signature ends
+    rows = placed.join(crowded, "region").join(texts.select("id", "signature"), "id").select(
+        "region", F.pmod(F.xxhash64("region", "id"), F.ceil(F.col("n") / BLOCK)).alias("block"), "id",
+        F.expr(f"concat(substring(signature, {deep} + 1, {HASHES}), substring(signature, 1, {deep}))").alias("signature"))
+    return _sorted_groups(rows).mapInArrow(_by_group(_neighbours(least_alike), ["a", "b"]), "a long, b long")
+
+
+def _cluster_rows(texts: DataFrame, clusters: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Signature and shingle set of every text that is in a cluster, with its cluster, block and number of blocks."""
 
     def maker():
         return lambda texts: [pa.array([x.tobytes() for x in shingle_sets(texts, size)], pa.binary())]
 
-    sets = add_columns(texts.dropDuplicates(["id"]), ["text"], StructType([StructField("shingles", BinaryType())]), maker, drop=["text"])
-    sets = persist(sets, "shingle_sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return persist(both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long"), "links")
+    wanted = documents.join(send_if_small(clusters.select("id")), "id", "left_semi")
+    sets = add_columns(wanted, ["text"], StructType([StructField("shingles", BinaryType())]), maker, drop=["text"])
+    blocks = clusters.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return clusters.join(blocks, "region").join(texts.select("id", "signature"), "id").join(sets, "id").withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks"))
+
+
+def _links(texts: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Map every text that has a confirmed link to the smallest text of its component."""
+    least_alike = percent / 100 - MARGIN
+    clusters = persist(connect(_likely_pairs(texts, least_alike)).select(F.col("a").alias("id"), F.col("component").alias("region")), "clusters")
+    rows = persist(_cluster_rows(texts, clusters, documents, size), "cluster_texts")
+    confirm = _by_group(_confirmed(least_alike, percent), ["a", "b"])
+    alone = rows.withColumns({"component": F.col("id"), "home": F.lit(True)}).drop("blocks")
+    joined = connect(_sorted_groups(alone).mapInArrow(confirm, "a long, b long"))
+    if rows.where("blocks > 1").isEmpty():
+        return joined
+    joined = persist(joined, "joined")
+    own = rows.where("blocks > 1").join(joined.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = own.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"))
+    every = F.when(F.col("component") != F.col("largest"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    spread = own.join(largest, "region").withColumn("at", F.explode(every)).withColumn("home", F.col("at") == F.col("block"))
+    across = _sorted_groups(spread.drop("block", "blocks", "largest").withColumnRenamed("at", "block")).mapInArrow(confirm, "a long, b long")
+    return connect(joined.select("a", F.col("component").alias("b")).union(across))
 
 
 def group_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -194,50 +240,21 @@ def group_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     least ``percent`` per cent of the union. ``component_id`` is the smallest id
     that links lead to, the document's own included, and ``kept`` marks the
     document with that id. Texts without words (null, empty or blank) are linked
-    with nothing. Rows that repeat an id are kept or dropped alike. A row
-    without an id is kept and stands for no other; its component is that of equal
-    texts, if any.
+    with nothing. Rows that repeat an id and a text are kept or dropped alike. A
+    row without an id is kept and stands for no other; its component is that of
+    equal texts, if any.
     """
-    documents = documents.select(id_col, text_col)
-    sketched = persist(add_columns(documents, [text_col], SKETCH, lambda: _sketch(shingle_words), drop=[text_col]), "sketches")
+    documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sketched = persist(add_columns(documents, ["text"], SKETCH, lambda: _sketch(shingle_words), drop=["text"]), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    texts = persist(sketched.where(F.col(id_col).isNotNull() & (F.col("n_shingles") > 0)).groupBy(*same).agg(
-        F.min(id_col).alias("id")), "distinct_texts")
-    marks = sketched.select(F.col(id_col).alias("id"), "trees", "signature").join(texts.select("id"), "id").dropDuplicates(["id"])
-    placed = marks.select("id", F.posexplode("trees").alias("tree", "region"))
-    crowded = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-    deep = f"tree * {DEPTH} + {DEPTH}"  # each tree goes on where its own part of the signature ends
-    rows = placed.join(crowded, "region").join(marks.select("id", "signature"), "id").select(
-        "region", "n", "id",
-        F.expr(f"concat(substring(signature, {deep} + 1, {HASHES}), substring(signature, 1, {deep}))").alias("signature"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    regions = persist(rows.withColumn("block", F.pmod(F.xxhash64("region", "id"), blocks)), "regions")
-    alike = percent / 100 - MARGIN
-
-    near = _sorted_groups(regions).mapInArrow(
-        _by_group(_neighbours(alike), ["a", "b", "alike", "kind"]), "a long, b long, alike double, kind int")
-    best = near.groupBy("a", "kind").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-    first = _confirm(best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                     documents, id_col, text_col, shingle_words, percent)
-    joined = persist(connect(first), "components")
-
-    own = regions.join(joined.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    largest = own.groupBy("region", "component").agg(F.count("*").alias("k")).groupBy("region").agg(
-        F.max_by("component", F.struct("k", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
-    mixed = own.join(largest, "region").withColumn("loose", F.col("component") != F.col("largest"))
-    everywhere = F.when(F.col("loose"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("block"))
-    across = _sorted_groups(mixed.withColumn("block", F.explode(everywhere)).select(
-        "region", "block", "id", "component", "loose", "signature")).mapInArrow(_by_group(_across(alike), ["a", "b"]), "a long, b long")
-    second = _confirm(across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                      documents, id_col, text_col, shingle_words, percent)
-
-    links = joined.select("a", F.col("component").alias("b")).union(second)
-    final = connect(links).withColumnRenamed("a", "id")
-    groups = texts.join(final, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
-    found = sketched.select(id_col, *same).join(groups, same, "left")
-    component = F.coalesce("component_id", id_col)
-    return found.select(id_col, "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col(id_col) == component, F.lit(True)).alias("kept"))
+    texts = persist(sketched.where("id is not null and n_shingles > 0").groupBy(*same).agg(
+        F.min_by(F.struct("id", "trees", "signature"), "id").alias("t")).select(*same, "t.*"), "distinct_texts")
+    groups = texts.select("id", *same).join(_links(texts, documents, shingle_words, percent).withColumnRenamed("a", "id"), "id", "left")
+    groups = groups.select(*same, F.coalesce("component", "id").alias("component_id"))
+    found = sketched.select("id", *same).join(groups, same, "left")
+    component = F.coalesce("component_id", "id")
+    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
 def drop_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
