@@ -71,7 +71,7 @@ class WordTokenizer:
     def _new_words(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode words and put them at the end of the pool; returns where."""
         text = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[at], words.ends[at])]
-        made = np.array(self.model.encode(self.BREAK.join(text), add_special_tokens=False).ids, np.uint32)
+        made = np.array(self.model.encode_batch_fast([self.BREAK.join(text)], add_special_tokens=False)[0].ids, np.uint32)
         breaks = np.flatnonzero(made == self.break_id)
         ends = np.append(breaks, len(made))
         starts = np.concatenate([[0], breaks + 1])
