@@ -11,6 +11,9 @@ its mirror tie exactly.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,29 +51,38 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005) -> DataFra
     schema = "items array<string>, freq bigint, support double"
     if n == 0:
         return baskets.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
+    # The smallest count that reaches the share, from its decimal form: 0.07 of 100 baskets is 7, not 7.000000000000001.
+    least = max(1, math.ceil(Fraction(str(min_support)) * n))
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0).fit(baskets.select("items"))
     sets = model.freqItemsets
-    # FP-Growth's threshold is ceil(min_support * n); re-check against the exact ratio.
     return sets.select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("long"),
         (F.col("freq") / F.lit(n)).alias("support"),
-    ).where(F.col("support") >= F.lit(min_support))
+    ).where(F.col("freq") >= least)
+
+
+#: Bits of a split's number that are enumerated at once, and how often that is done: enough for sets of 60 items.
+SPLIT_BITS, SPLIT_STEPS = 12, 5
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.1,
-                      max_size: int = 20) -> DataFrame:
+def _splits(itemsets: DataFrame) -> DataFrame:
+    """Number all splits of each set in two non-empty parts, in short ranges, so that no row holds them all."""
+    size = F.size("items")
+    out = itemsets.withColumn("mask", F.lit(0).cast("long"))
+    for step in range(SPLIT_STEPS):
+        bits = F.greatest(F.least(size - step * SPLIT_BITS, F.lit(SPLIT_BITS)), F.lit(0))
+        digit = F.explode(F.sequence(F.lit(0).cast("long"), F.pow(F.lit(2), bits).cast("long") - 1))
+        out = out.withColumn("_digit", digit).withColumn("mask", F.col("mask") + F.col("_digit") * (1 << step * SPLIT_BITS))
+    return out.drop("_digit").where((F.col("mask") > 0) & (F.col("mask") < F.pow(F.lit(2), size).cast("long") - 1))
+
+
+def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.1) -> DataFrame:
     """All rules A -> C from splits of frequent itemsets, kept at ``min_confidence``.
 
-    Splits are enumerated with bit masks 1 .. 2^k - 2 of each itemset of size k
-    (``max_size`` bounds k, so the enumeration cannot explode).
+    Every set of two or more items is split in all ways.
     """
-    multi = itemsets.where((F.size("items") >= 2) & (F.size("items") <= max_size))
-    masks = multi.select(
-        "items",
-        F.col("freq").alias("n_s"),
-        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("mask"),
-    )
+    masks = _splits(itemsets.where(F.size("items") >= 2).select("items", F.col("freq").alias("n_s")))
     split = masks.select(
         "n_s",
         F.filter("items", lambda x, i: F.getbit(F.col("mask"), i) == 1).alias("antecedents"),

@@ -27,10 +27,18 @@ from pyspark.sql import functions as F
 
 from martkit.operators.reports import dated_facts
 
-SEASONAL_MIN_POINTS = 24
 Z_80 = 1.2815515655446004  # two-sided 80% normal quantile
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the keys of a series, any of which may be null."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(other, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def _t(ds: Column) -> Column:
     """Month index of a date, counted from January 2000; gaps keep their place."""
     return ((F.year(ds) - 2000) * 12 + F.month(ds) - 1).cast("double")
@@ -98,9 +106,10 @@ def fit_models(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         (F.col("sty") - F.col("st") * F.col("sy") / F.col("n")).alias("Sty"),
         (F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")).alias("Syy"),
     )
-    model = whole.join(seasonal, keys) if keys else whole.crossJoin(seasonal)
+    model = _join(whole, seasonal, keys) if keys else whole.crossJoin(seasonal)
 
-    seasonal_ok = (F.col("n") >= SEASONAL_MIN_POINTS) & (F.col("n") - 1 - F.col("n_months") > 0) & (F.col("s_Stt") > 0)
+    # A calendar month that repeats tells the trend from the yearly effects.
+    seasonal_ok = F.col("s_Stt") > 0
     trend_ok = (F.col("n") >= 3) & (F.col("Stt") > 0)
     mode = F.when(seasonal_ok, F.lit("seasonal")).when(trend_ok, F.lit("trend")).otherwise(F.lit("last_value"))
     model = model.withColumn("mode", mode)
@@ -136,7 +145,7 @@ def fit_models(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     sse_season = F.col("s_Syy") - F.col("s_Sty") * F.col("s_Sty") / F.col("s_Stt")
     sse_trend = F.col("Syy") - F.col("Sty") * F.col("Sty") / F.col("Stt")
-    dof = F.when(F.col("mode") == "seasonal", F.col("n") - 1 - F.col("n_months")).otherwise(F.col("n") - 2)
+    dof = F.greatest(F.lit(1), F.when(F.col("mode") == "seasonal", F.col("n") - 1 - F.col("n_months")).otherwise(F.col("n") - 2))
     sse = F.when(F.col("mode") == "seasonal", sse_season).otherwise(sse_trend)
     sigma = F.when(F.col("mode") != "last_value", F.sqrt(F.greatest(sse, F.lit(0.0)) / dof))
     s_tt = F.when(F.col("mode") == "seasonal", F.col("s_Stt")).otherwise(F.col("Stt"))
@@ -174,7 +183,7 @@ def future_months(series: DataFrame, keys: Sequence[str] = (), periods: int = 6)
 def predict(models: DataFrame, frame: DataFrame, keys: Sequence[str] = (), z: float = Z_80) -> DataFrame:
     """Trend, yearly effect, prediction and bounds for each (series, ds) of ``frame``."""
     keys = list(keys)
-    joined = frame.join(models, keys) if keys else frame.crossJoin(F.broadcast(models))
+    joined = _join(frame, models, keys) if keys else frame.crossJoin(F.broadcast(models))
     t = _t(F.col("ds"))
     m = F.month("ds")
     is_last = F.col("mode") == "last_value"
@@ -203,19 +212,20 @@ def predict(models: DataFrame, frame: DataFrame, keys: Sequence[str] = (), z: fl
     )
 
 
-def forecast(series: DataFrame, keys: Sequence[str] = (), periods: int = 6) -> DataFrame:
-    """The next ``periods`` months per series with 80% bounds."""
+def forecast(series: DataFrame, keys: Sequence[str] = (), periods: int = 6, models: DataFrame | None = None) -> DataFrame:
+    """The next ``periods`` months per series with 80% bounds, from saved models if given."""
     keys = list(keys)
-    models = fit_models(series, keys)
+    models = fit_models(series, keys) if models is None else models
     frame = future_months(series, keys, periods).where(F.col("is_future")).drop("is_future")
     return predict(models, frame, keys).select(*keys, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
-def forecast_components(series: DataFrame, keys: Sequence[str] = (), periods: int = 6) -> DataFrame:
-    """Actual beside fitted trend, yearly effect and prediction, history and future."""
+def forecast_components(series: DataFrame, keys: Sequence[str] = (), periods: int = 6,
+                        models: DataFrame | None = None) -> DataFrame:
+    """Actual beside fitted trend, yearly effect and prediction, history and future, from saved models if given."""
     keys = list(keys)
-    models = fit_models(series, keys)
-    frame = future_months(series, keys, periods).join(series.select(*keys, "ds", "y"), [*keys, "ds"], "left")
+    models = fit_models(series, keys) if models is None else models
+    frame = _join(future_months(series, keys, periods), series.select(*keys, "ds", "y"), [*keys, "ds"], "left")
     return predict(models, frame, keys).select(*keys, "ds", "y", "trend", "yearly", "yhat")
 
 

@@ -112,18 +112,22 @@ def _means(assigned: DataFrame, cols: Sequence[str], k: int, previous) -> list[l
     return [by_seg.get(i, list(previous[i])) for i in range(k)]
 
 
+class NotConverged(RuntimeError):
+    """The segments did not settle."""
+
+
 def lloyd_refine(points: DataFrame, centers: list[list[float]], cols: Sequence[str],
-                 max_iter: int = 50) -> tuple[DataFrame, list[list[float]]]:
-    """Iterate assignment and mean updates until every point is nearest its own mean."""
+                 max_iter: int = 1000) -> tuple[DataFrame, list[list[float]]]:
+    """Iterate assignment and mean updates until every point is nearest its own mean; raise if that takes too long."""
     k = len(centers)
     assigned = assign_nearest(points, centers, cols)
     for _ in range(max_iter):
         means = _means(assigned, cols, k, centers)
         if all(abs(a - b) <= 1e-12 * max(1.0, abs(b)) for m, c in zip(means, centers) for a, b in zip(m, c)):
-            break
+            return assigned, centers
         centers = means
         assigned = assign_nearest(points, centers, cols)
-    return assigned, centers
+    raise NotConverged(f"segments still change after {max_iter} rounds")
 
 
 def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[list[float]]]:

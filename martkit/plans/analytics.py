@@ -121,8 +121,7 @@ def market_basket_analysis(spark: SparkSession, location: str) -> DataFrame:
     stats.write.parquet(f"{run}/basket_report.parquet")
     top = baskets.top_rules(rules, 15)
     write_result_csv(top, f"{run}/market_basket_rules.csv")
-    return spark.read.csv(f"{run}/market_basket_rules.csv", header=True,
-                          schema="antecedents string, consequents string, support double, confidence double, lift double")
+    return read_result_csv(spark, f"{run}/market_basket_rules.csv", top.schema)
 
 
 # Forecasting
@@ -131,12 +130,22 @@ def _series(spark: SparkSession, location: str) -> DataFrame:
     return forecast.monthly_series(read_table(spark, location, "fact_sales"))
 
 
+def _fitted(spark: SparkSession, location: str, job: str) -> tuple[str, DataFrame, DataFrame]:
+    """The monthly series and its model, each saved once and read back: the facts are scanned once."""
+    run = new_run_dir(spark, job)
+    _series(spark, location).write.parquet(f"{run}/series.parquet")
+    series = spark.read.parquet(f"{run}/series.parquet")
+    forecast.fit_models(series).write.parquet(f"{run}/model.parquet")
+    return run, series, spark.read.parquet(f"{run}/model.parquet")
+
+
 def monthly_revenue_series(spark: SparkSession, location: str) -> DataFrame:
     return _series(spark, location)
 
 
 def fit_forecast_models(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.fit_models(_series(spark, location))
+    """Fit the revenue model and save it for later predictions."""
+    return _fitted(spark, location, "fit_forecast_models")[2]
 
 
 def future_months(spark: SparkSession, location: str, periods: int = 6) -> DataFrame:
@@ -145,15 +154,14 @@ def future_months(spark: SparkSession, location: str, periods: int = 6) -> DataF
 
 def revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Whole job: fit, keep the model table for the component view, write the forecast."""
-    run = new_run_dir(spark, "revenue_forecast")
-    series = _series(spark, location)
-    forecast.fit_models(series).write.parquet(f"{run}/model.parquet")
-    forecast.forecast(series).write.parquet(f"{run}/forecast.parquet")
+    run, series, models = _fitted(spark, location, "revenue_forecast")
+    forecast.forecast(series, models=models).write.parquet(f"{run}/forecast.parquet")
     return spark.read.parquet(f"{run}/forecast.parquet")
 
 
 def forecast_components(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.forecast_components(_series(spark, location))
+    _, series, models = _fitted(spark, location, "forecast_components")
+    return forecast.forecast_components(series, models=models)
 
 
 def forecast_by_category(spark: SparkSession, location: str) -> DataFrame:
@@ -166,11 +174,15 @@ def forecast_by_category(spark: SparkSession, location: str) -> DataFrame:
         .groupBy(*keys, "ds")
         .agg(F.sum("y").alias("y"))
     )
-    return forecast.forecast(series, keys)
+    path = f"{new_run_dir(spark, 'forecast_by_category')}/series.parquet"
+    series.write.parquet(path)
+    return forecast.forecast(spark.read.parquet(path), keys)
 
 
 def forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
-    return forecast.backtest(_series(spark, location))
+    path = f"{new_run_dir(spark, 'forecast_backtest')}/series.parquet"
+    _series(spark, location).write.parquet(path)
+    return forecast.backtest(spark.read.parquet(path))
 
 
 # Approximations

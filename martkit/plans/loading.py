@@ -15,8 +15,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import date_from_key
 from martkit.functions.keys import max_key
 from martkit.operators import audits, cleaning, dimensions, facts, history
+from martkit.sources.results import path_exists
 from martkit.sources.warehouse import (
     DIM_CUSTOMER_SCHEMA,
     DIM_PRODUCT_SCHEMA,
@@ -130,9 +132,9 @@ def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str,
     """
     spark = extract.sparkSession
     old = {t: read_snapshot_table(spark, warehouse, t) for t in ("fact_sales", "dim_product", "dim_customer", "dim_region")}
-    try:
+    if path_exists(spark, table_path(warehouse, LEDGER)):
         ledger = read_table(spark, warehouse, LEDGER)
-    except Exception:
+    else:
         ledger = spark.createDataFrame([], "source_file string, line_no long")
     quarantine = _persist(cleaning.quarantine_bad_lines(extract), out_dir, "quarantine")
     clean = cleaning.clean_order_lines(extract).join(ledger, ["source_file", "line_no"], "left_anti")
@@ -156,7 +158,8 @@ def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str,
         clean, dim_product, dim_customer, dim_region, max_key(old["fact_sales"], "sale_key")
     )
     appended = _persist(conform(fact, FACT_SALES_SCHEMA), out_dir, "appended_facts")
-    span = _calendar_span(clean)
+    before = old["fact_sales"].select(date_from_key("date_key").alias("order_date"))
+    span = _calendar_span(clean.select("order_date").union(before))
     _write_tables(
         {
             "fact_sales": conform(old["fact_sales"], FACT_SALES_SCHEMA).unionByName(appended),
@@ -200,9 +203,9 @@ def reset_warehouse(spark: SparkSession, warehouse: str, out_dir: str) -> DataFr
     """
     counts = []
     for name in ("fact_sales", "dim_product", "dim_customer", "dim_region", "dim_date"):
-        try:
+        if path_exists(spark, table_path(warehouse, name)):
             schema = read_snapshot_table(spark, warehouse, name).schema
-        except Exception:
+        else:
             schema = WAREHOUSE_SCHEMAS[name]
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(out_dir, name))
         counts.append(

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Quotes are doubled; blanks around a value and line breaks within it belong to it.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_result_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,4 +30,4 @@ def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read a saved result with a declared schema; a missing result reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
