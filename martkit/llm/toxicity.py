@@ -33,7 +33,8 @@ WIDTH, STATE, BUCKETS = 12, 8, 1 << 16
 GRAMS = (3, 4, 5)
 #: The sample for training: so many texts with each label, none with more characters than this.
 SAMPLE, LONGEST = 2000, 8000
-EPOCHS, BATCH, RATE = 10, 256, 0.015
+#: Training passes, at least; small samples take more, until there have been so many steps.
+EPOCHS, STEPS, BATCH, RATE = 10, 240, 256, 0.015
 THRESHOLD = 0.7
 
 #: Told apart from its other occurrences is a sequence with which a word begins.
@@ -183,6 +184,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
     net, rng = Network.fresh(), np.random.default_rng(seed)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     used, step = np.unique(text), 0
+    epochs = max(epochs, STEPS * BATCH // max(BATCH, len(used) + int((labels[used] == 0).sum())))
     order = rng.permutation(len(start))
     chosen = order[np.unique(text[order], return_index=True)[1]]
     for epoch in range(epochs):

@@ -30,7 +30,7 @@ DEFAULT_RULES = (
 UNWANTED = (
     "cheap-meds", "grand-casino", "free-spins", "spam-mails", "adult-cams", "ads-server", "best-casino", "online-pills",
     "live-bets", "sports-bets", "ad-tracker", "click-ads", "hot-adult", "link-farm", "win-prizes", "cheap-loans",
-    "spam-host", "track-pixel", "pharma-pills", "poker-win", "betting-odds", "payday-loans", "xxx-cams", "content-farm",
+    "spam-host", "track-pixel", "adult-zone", "adult-chat", "pharma-pills", "poker-win", "betting-odds", "payday-loans", "xxx-cams", "content-farm",
 )
 ORDINARY = (
     "weather", "thehistory", "theriver", "northernpost", "gardeners", "cityhall", "museum", "nature", "education",
@@ -71,8 +71,10 @@ class UrlModel:
         return np.unique(np.concatenate(made)).astype(np.int64) if made else np.zeros(0, np.int64)
 
     def score(self, text: str) -> float:
-        """Probability that the URL is unwanted."""
+        """Probability that the URL is unwanted; 0 for an empty one, which tells nothing."""
         x = self.features(text)
+        if not len(x):
+            return 0.0
         return float(1 / (1 + np.exp(-(self.bias + self.weights[x].sum() / np.sqrt(max(1, len(x)))))))
 
     def fit(self, examples: Sequence[tuple[str, int]], epochs: int = 60, rate: float = 0.5, decay: float = 1e-4) -> UrlModel:
