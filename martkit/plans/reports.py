@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators import audits, reports
+from martkit.operators import audits, reports, snapshots
 from martkit.sources.warehouse import load_warehouse, read_table
 
 
@@ -119,3 +119,7 @@ def customer_version_audit(spark: SparkSession, location: str) -> DataFrame:
 def load_summary(spark: SparkSession, location: str) -> DataFrame:
     wh = load_warehouse(spark, location)
     return audits.load_summary(wh.fact_sales, wh.dim_product, wh.dim_customer, wh.dim_region)
+
+
+def load_publish_history(spark: SparkSession, location: str) -> DataFrame:
+    return snapshots.load_publish_history(read_table(spark, location, "snapshot_manifests"))
