@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from martkit.functions.keys import number_in_order
 from martkit.llm.columns import add_columns, persist
-from martkit.llm.tokens import WordTokenizer, checksum, default_tokenizer
+from martkit.llm.tokens import checksum, default_tokenizer, shared_tokenizer
 
 MAX_LENGTH = 4096
 
@@ -31,7 +31,7 @@ def binary_pieces(length: int, longest: int = MAX_LENGTH) -> list[int]:
 
 
 def _cut(path: str, longest: int):
-    tokenizer = WordTokenizer(path)
+    tokenizer = shared_tokenizer(path)
 
     def make(texts: pa.Array) -> list[pa.Array]:
         ids, first = tokenizer.encode(texts)

@@ -21,8 +21,8 @@ import numpy as np
 #: Bits of the mixing weights and of the order-0 frequencies.
 WEIGHT, FREQUENCY = 12, 18
 TOTAL = np.uint64(WEIGHT + FREQUENCY)
-#: Slots for each block in the tables of ids that followed a context.
-SLOTS = 1 << 10
+#: Slots for each block in the tables of ids that followed a context; few, so that all blocks' tables stay in the processor's cache.
+SLOTS = 1 << 8
 BLOCK = 1024
 #: Runs with fewer ids than this times BLOCK get shorter blocks.
 LANES = 256
@@ -53,14 +53,14 @@ class _Mixer:
     def __init__(self, lanes: int):
         self.followed = np.zeros((2, lanes * SLOTS), np.int32)
         self.base = np.arange(lanes) * SLOTS
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.trust = np.full((2, lanes), 256, np.int64)
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.trust = np.full((2, lanes), 256, np.int32)
 
     def predict(self) -> None:
         """Set both predicted ids and the weights of order 2, 1 and 0."""
         self.at1 = self.base + (self.last & (SLOTS - 1))
-        self.at2 = self.base + ((self.last * 40503 + self.before * 25717 >> 4) & (SLOTS - 1))
-        self.id1, self.id2 = self.followed[0][self.at1], self.followed[1][self.at2]
+        self.at2 = self.base + ((self.last * 29 + self.before * 7919 >> 3) & (SLOTS - 1))
+        self.id1, self.id2 = self.followed[0].take(self.at1), self.followed[1].take(self.at2)
         self.said2 = self.id2 > 0
         self.said1 = (self.id1 > 0) & (self.id1 != self.id2)
         self.w2 = self.trust[1] * self.said2
@@ -70,13 +70,13 @@ class _Mixer:
 
     def interval(self, ids: np.ndarray, right2: np.ndarray, right1: np.ndarray, low: np.ndarray, width: np.ndarray):
         """Begin and width of the ids' share of the range, out of 2 ** TOTAL; literal ids lie after both predictions."""
-        begin = (self.w2 + self.w1 << FREQUENCY) + low[ids] * self.w0
-        size = width[ids] * self.w0
+        begin = (self.w2 + self.w1 << FREQUENCY) + low.take(ids) * self.w0
+        size = width.take(ids) * self.w0
         np.copyto(begin, self.w2 << FREQUENCY, where=right1)
         np.copyto(size, self.w1 << FREQUENCY, where=right1)
         np.copyto(begin, 0, where=right2)
         np.copyto(size, self.w2 << FREQUENCY, where=right2)
-        return begin.view(np.uint64), size.view(np.uint64)
+        return begin.astype(np.uint64), size.astype(np.uint64)
 
     def learn(self, ids: np.ndarray, right2: np.ndarray, right1: np.ndarray) -> None:
         # Trust stays between 32 and 3840 of 4096, so that every id keeps a share.
@@ -98,8 +98,8 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def _ranges(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    width = np.concatenate([[0], frequencies]).astype(np.int64)
-    return np.cumsum(width) - width, width
+    width = np.concatenate([[0], frequencies]).astype(np.int32)
+    return np.cumsum(width, dtype=np.int32) - width, width
 
 
 def encode(ids: np.ndarray) -> Coded:
@@ -111,7 +111,7 @@ def encode(ids: np.ndarray) -> Coded:
     numbers = np.cumsum(counts > 0)[ids]  # from 1
     frequencies = _frequencies(counts[symbols])
     low_of, width_of = _ranges(frequencies)
-    steps = np.full(lanes * block, numbers[-1], np.int64)  # the last block is filled up with the last id
+    steps = np.full(lanes * block, numbers[-1], np.int32)  # the last block is filled up with the last id
     steps[: len(ids)] = numbers
     steps = np.ascontiguousarray(steps.reshape(lanes, block).T)
     mixer = _Mixer(lanes)
@@ -148,23 +148,23 @@ def decode(coded: Coded) -> np.ndarray:
     """The ids of a run; raises BlockDamaged if a block's checksum doesn't fit."""
     lanes = len(coded.n_words)
     low_of, width_of = _ranges(coded.frequencies)
-    literal = np.repeat(np.arange(1, len(coded.symbols) + 1), coded.frequencies)
+    literal = np.repeat(np.arange(1, len(coded.symbols) + 1, dtype=np.int32), coded.frequencies)
     words = np.append(np.frombuffer(coded.words, "<u4").astype(np.uint64), np.zeros(1, np.uint64))
     at = np.cumsum(coded.n_words) - coded.n_words
     value = words[at] << _WORD | words[at + 1]
     at = at + 2
     size = np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    mixer, steps = _Mixer(lanes), np.zeros((coded.block, lanes), np.int64)
+    mixer, steps = _Mixer(lanes), np.zeros((coded.block, lanes), np.int32)
     for step in range(coded.block):
         mixer.predict()
         unit = size >> TOTAL
-        place = (value // unit).view(np.int64)
+        place = (value // unit).astype(np.int32)
         weight = place >> FREQUENCY
         right2 = weight < mixer.w2
         named = mixer.w2 + mixer.w1
         right1 = (weight < named) & ~right2
         slot = (place - (named << FREQUENCY)) // mixer.w0
-        now = literal[np.clip(slot, 0, len(literal) - 1)]
+        now = literal.take(slot, mode="clip")
         np.copyto(now, mixer.id1, where=right1)
         np.copyto(now, mixer.id2, where=right2)
         begin, share = mixer.interval(now, right2, right1, low_of, width_of)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.range_coder import Coded, decode, encode
-from martkit.llm.tokens import WordTokenizer, checksum, default_tokenizer
+from martkit.llm.tokens import checksum, default_tokenizer, shared_tokenizer
 from martkit.llm.words import runs
 from martkit.sources.warehouse import new_run_dir
 
@@ -48,7 +48,7 @@ def write_tokens(documents: DataFrame, location: str, id_col: str = "doc_id", te
     path = tokenizer or default_tokenizer()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, shard, part = WordTokenizer(path), TaskContext.get().partitionId(), 0
+        model, shard, part = shared_tokenizer(path), TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, held = [], [], [], 0
         for batch in batches:
             for at, to in runs(batch.column(1)):

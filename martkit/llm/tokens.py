@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,12 @@ class WordTokenizer:
         return self.pool[spread(start, length)], np.concatenate([[0], np.cumsum(length)])[bounds]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which remembers words from one task to the next."""
+    return WordTokenizer(path)
+
+
 def checksum(ids: np.ndarray) -> int:
     """CRC-32 of ids written as little-endian unsigned 32-bit numbers."""
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
