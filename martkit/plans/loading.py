@@ -1,10 +1,11 @@
 """Warehouse load jobs: full load, incremental load and reset.
 
-Each run writes a complete new snapshot folder (dimensions, facts, calendar,
-quarantine and a ledger of loaded lines), audits the written tables and only
-then publishes the snapshot by writing its manifest. Existing snapshots are
-never modified, so a failed run leaves the published warehouse untouched and a
-rerun replaces rather than appends.
+Each run writes a new snapshot folder (dimensions, its own facts, calendar,
+quarantine and a ledger of loaded lines), audits what it wrote and only then
+publishes the snapshot by writing its manifest, which lists the folders of
+each table. An incremental load shares the facts of the snapshots before it
+instead of copying them. Existing snapshots are never modified, so a failed run
+leaves the published warehouse untouched.
 """
 
 from __future__ import annotations
@@ -24,17 +25,17 @@ from martkit.sources.warehouse import (
     DIM_PRODUCT_SCHEMA,
     DIM_REGION_SCHEMA,
     FACT_SALES_SCHEMA,
+    LOADED_LINES,
+    MANIFEST,
     WAREHOUSE_SCHEMAS,
     conform,
     new_run_dir,
-    read_snapshot_table,
+    read_published,
     read_table,
+    table_folders,
     table_path,
 )
 
-LEDGER = "loaded_lines"
-MANIFEST = "_manifest"
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -60,27 +61,33 @@ def _persist(df: DataFrame, location: str, name: str) -> DataFrame:
 
 def _write_tables(tables: dict[str, DataFrame], location: str) -> None:
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
         if name == "fact_sales":
-            df = df.withColumn("_year", (F.col("date_key") / 10000).cast("int"))
-            writer = df.write.mode("errorifexists").partitionBy("_year")
-        writer.parquet(table_path(location, name))
+            df = df.sortWithinPartitions("date_key")  # so that a range of dates skips most row groups
+        df.write.mode("errorifexists").parquet(table_path(location, name))
+
 
+def _audit_and_publish(spark: SparkSession, location: str, calendar: tuple[date, date], added: dict[str, DataFrame],
+                       earlier: dict[str, list[str]]) -> DataFrame:
+    """Publish a written snapshot unless an added fact breaks a declared rule, a key repeats or a fact has an orphan key.
 
-def _audit_and_publish(spark: SparkSession, location: str, calendar: tuple[date, date]) -> DataFrame:
-    """Audit the written snapshot; publish it only when no orphan key exists."""
-    fact = read_snapshot_table(spark, location, "fact_sales")
+    Other broken rules, such as a customer without a name, don't hold back the
+    sales: they are saved with the snapshot as ``violations``.
+    ``earlier`` names the folders of earlier snapshots that also belong to a table.
+    """
     dims = {t: read_table(spark, location, t) for t in ("dim_product", "dim_customer", "dim_region")}
-    orphans = audits.check_foreign_keys(
-        fact, dims["dim_product"], dims["dim_customer"], dims["dim_region"], calendar[0], calendar[1]
-    )
+    found = _persist(audits.check_constraints(added), location, "violations")
+    broken = found.where("table_name = 'fact_sales' or rule = 'primary_key'").collect()  # at most one row for each declared rule
+    if broken:
+        rules = ", ".join(f"{v.table_name}.{v.column_name} {v.rule} ({v.violations})" for v in broken)
+        raise AuditFailed(f"rules broken in snapshot {location}; not published: {rules}")
+    orphans = audits.check_foreign_keys(added["fact_sales"], *dims.values(), *calendar)
     if orphans.limit(1).count() > 0:
         raise AuditFailed(f"orphan keys in snapshot {location}; not published")
-    summary = audits.load_summary(fact, dims["dim_product"], dims["dim_customer"], dims["dim_region"])
-    summary = _persist(summary, location, "load_summary")
-    spark.createDataFrame([(location,)], "snapshot string").withColumn(
+    tables = {t: [*earlier.get(t, []), table_path(location, t)] for t in (*dims, "fact_sales", "dim_date", LOADED_LINES)}
+    summary = _persist(audits.load_summary(read_published(spark, location, "fact_sales", tables), *dims.values()), location, "load_summary")
+    spark.createDataFrame([(location, tables)], "snapshot string, tables map<string, array<string>>").withColumn(
         "published_at", F.current_timestamp()
-    ).write.mode("errorifexists").parquet(f"{location}/{MANIFEST}")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{location}/{MANIFEST}")
     return summary
 
 
@@ -111,13 +118,15 @@ def etl_full_load(extract: DataFrame, load_date: date | str, out_dir: str,
         {
             "fact_sales": conform(fact, FACT_SALES_SCHEMA),
             "dim_date": dimensions.build_dim_date(spark, span[0], span[1]),
-            LEDGER: clean.select("source_file", "line_no"),
+            LOADED_LINES: clean.select("source_file", "line_no"),
         },
         out_dir,
     )
     unresolved = _persist(unresolved, out_dir, "unresolved")
-    summary = _audit_and_publish(spark, out_dir, span)
-    return LoadResult(out_dir, read_snapshot_table(spark, out_dir, "fact_sales"), quarantine, unresolved, summary)
+    written = read_published(spark, out_dir, "fact_sales", {})
+    added = {"fact_sales": written, "dim_product": dim_product, "dim_customer": dim_customer, "dim_region": dim_region}
+    summary = _audit_and_publish(spark, out_dir, span, added, {})
+    return LoadResult(out_dir, written, quarantine, unresolved, summary)
 
 
 def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str, out_dir: str,
@@ -129,22 +138,25 @@ def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str,
     incoming record, new keys in first-line order), and fact rows bind to the
     current customer versions after the merge. Lines already recorded in the
     warehouse's ledger are skipped, so rerunning a batch adds nothing twice.
+    Only the batch's own fact rows are written and audited.
     """
     spark = extract.sparkSession
-    old = {t: read_snapshot_table(spark, warehouse, t) for t in ("fact_sales", "dim_product", "dim_customer", "dim_region")}
-    if path_exists(spark, table_path(warehouse, LEDGER)):
-        ledger = read_table(spark, warehouse, LEDGER)
+    folders = table_folders(spark, warehouse)
+    old = {t: read_published(spark, warehouse, t, folders) for t in ("fact_sales", "dim_product", "dim_customer", "dim_region")}
+    top = {t: max_key(df, audits.PRIMARY_KEYS[t]) for t, df in old.items()}
+    if folders:
+        ledger = read_published(spark, warehouse, LOADED_LINES, folders)
     else:
         ledger = spark.createDataFrame([], "source_file string, line_no long")
     quarantine = _persist(cleaning.quarantine_bad_lines(extract), out_dir, "quarantine")
     clean = cleaning.clean_order_lines(extract).join(ledger, ["source_file", "line_no"], "left_anti")
     clean = _persist(clean, out_dir, "clean_lines")
 
-    new_products = dimensions.assign_surrogate_keys(clean, old["dim_product"], max_key(old["dim_product"], "product_key"))
+    new_products = dimensions.assign_surrogate_keys(clean, old["dim_product"], top["dim_product"])
     dim_product = _persist(
         conform(old["dim_product"].unionByName(new_products), DIM_PRODUCT_SCHEMA), out_dir, "dim_product"
     )
-    added_regions = dimensions.new_regions(clean, old["dim_region"], max_key(old["dim_region"], "region_key"), country)
+    added_regions = dimensions.new_regions(clean, old["dim_region"], top["dim_region"], country)
     dim_region = _persist(
         conform(old["dim_region"].unionByName(added_regions), DIM_REGION_SCHEMA), out_dir, "dim_region"
     )
@@ -154,46 +166,26 @@ def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str,
     )
     dim_customer = _persist(conform(merged, DIM_CUSTOMER_SCHEMA), out_dir, "dim_customer")
 
-    fact, unresolved = facts.build_fact_sales(
-        clean, dim_product, dim_customer, dim_region, max_key(old["fact_sales"], "sale_key")
-    )
-    appended = _persist(conform(fact, FACT_SALES_SCHEMA), out_dir, "appended_facts")
+    fact, unresolved = facts.build_fact_sales(clean, dim_product, dim_customer, dim_region, top["fact_sales"])
     before = old["fact_sales"].select(date_from_key("date_key").alias("order_date"))
     span = _calendar_span(clean.select("order_date").union(before))
     _write_tables(
         {
-            "fact_sales": conform(old["fact_sales"], FACT_SALES_SCHEMA).unionByName(appended),
+            "fact_sales": conform(fact, FACT_SALES_SCHEMA),
             "dim_date": dimensions.build_dim_date(spark, span[0], span[1]),
-            LEDGER: ledger.unionByName(clean.select("source_file", "line_no")),
+            LOADED_LINES: clean.select("source_file", "line_no"),
         },
         out_dir,
     )
     unresolved = _persist(unresolved, out_dir, "unresolved")
-    summary = _audit_and_publish_incremental(spark, out_dir)
+    appended = read_published(spark, out_dir, "fact_sales", {})
+    dims = {"dim_product": dim_product, "dim_customer": dim_customer, "dim_region": dim_region}
+    added = {t: df.where(F.col(audits.PRIMARY_KEYS[t]) > top[t]) for t, df in dims.items()} | {"fact_sales": appended}
+    earlier = {t: folders.get(t) or ([table_path(warehouse, t)] if t == "fact_sales" else []) for t in ("fact_sales", LOADED_LINES)}
+    summary = _audit_and_publish(spark, out_dir, span, added, earlier)
     return LoadResult(out_dir, appended, quarantine, unresolved, summary)
 
 
-def _audit_and_publish_incremental(spark: SparkSession, location: str) -> DataFrame:
-    """Incremental loads audit only the appended rows: old rows keep their keys and dates."""
-    appended = read_table(spark, location, "appended_facts")
-    dims = {t: read_table(spark, location, t) for t in ("dim_product", "dim_customer", "dim_region")}
-    orphans = audits.check_foreign_keys(
-        appended, dims["dim_product"], dims["dim_customer"], dims["dim_region"], date(1, 1, 1), date(9999, 12, 31)
-    )
-    if orphans.limit(1).count() > 0:
-        raise AuditFailed(f"orphan keys in snapshot {location}; not published")
-    fact = read_snapshot_table(spark, location, "fact_sales")
-    summary = _persist(
-        audits.load_summary(fact, dims["dim_product"], dims["dim_customer"], dims["dim_region"]),
-        location,
-        "load_summary",
-    )
-    spark.createDataFrame([(location,)], "snapshot string").withColumn(
-        "published_at", F.current_timestamp()
-    ).write.mode("errorifexists").parquet(f"{location}/{MANIFEST}")
-    return summary
-
-
 def reset_warehouse(spark: SparkSession, warehouse: str, out_dir: str) -> DataFrame:
     """Write an empty snapshot of all five tables and report their row counts.
 
@@ -204,7 +196,7 @@ def reset_warehouse(spark: SparkSession, warehouse: str, out_dir: str) -> DataFr
     counts = []
     for name in ("fact_sales", "dim_product", "dim_customer", "dim_region", "dim_date"):
         if path_exists(spark, table_path(warehouse, name)):
-            schema = read_snapshot_table(spark, warehouse, name).schema
+            schema = read_published(spark, warehouse, name, {}).schema
         else:
             schema = WAREHOUSE_SCHEMAS[name]
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(out_dir, name))

@@ -1,16 +1,18 @@
-"""Warehouse tables: schemas, loading, snapshot writes and reset.
+"""Warehouse tables: schemas, reading and the folders that jobs write to.
 
 The warehouse is a folder holding one Parquet table per name
 (``fact_sales``, ``dim_product``, ``dim_customer``, ``dim_region`` and
 optionally ``dim_date``). Plain Parquet has no transactions, so every load
-writes a complete new snapshot folder and only then becomes visible; a table
-is never overwritten while it is being read.
+writes a new snapshot folder, which becomes readable when its manifest is
+written. The manifest lists the folders of each table, so a snapshot can share
+the facts of earlier ones. A table is never overwritten while it is being read.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from martkit.sources.results import path_exists
+
+#: What a load writes last, once its audits have passed: the folders of every table.
+MANIFEST = "_manifest"
+#: Ledger of the lines that a load has added, written by loads only.
+LOADED_LINES = "loaded_lines"
+
 FACT_SALES_SCHEMA = StructType(
     [
         StructField("sale_key", LongType(), False),
@@ -114,8 +123,35 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
+class NotPublished(RuntimeError):
+    """A snapshot's load has not finished, or its audits found faults."""
+
+
+def table_folders(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """Folders that together hold each table of a published snapshot; empty for a plain folder of tables.
+
+    A snapshot that was never published raises ``NotPublished``.
+    """
+    if path_exists(spark, f"{location}/{MANIFEST}"):
+        return spark.read.parquet(f"{location}/{MANIFEST}").first()["tables"]
+    if path_exists(spark, table_path(location, LOADED_LINES)):
+        raise NotPublished(f"the snapshot {location} was not published")
+    return {}
+
+
+def read_published(spark: SparkSession, location: str, name: str, folders: dict[str, list[str]]) -> DataFrame:
+    """One table of a snapshot or plain folder, given its ``table_folders``."""
+    parts = [spark.read.parquet(path) for path in folders.get(name) or [table_path(location, name)]]
+    if len(parts) == 1:
+        return parts[0]
+    schema = WAREHOUSE_SCHEMAS.get(name, parts[0].schema)
+    return reduce(DataFrame.unionAll, [conform(part, schema) for part in parts])
+
+
 def load_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    return Warehouse(*(read_table(spark, location, t) for t in CORE_TABLES))
+    """The four core tables of a plain folder of tables or of a published snapshot."""
+    folders = table_folders(spark, location)
+    return Warehouse(*(read_published(spark, location, t, folders) for t in CORE_TABLES))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -123,10 +159,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``.
 
@@ -148,37 +180,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named output folder for one run of ``job``."""
     return f"{work_root(spark)}/martkit/{job}/{uuid.uuid4().hex}"
-
-
-def write_snapshot(tables: dict[str, DataFrame], location: str) -> str:
-    """Write every table of a new snapshot under ``location`` and return it.
-
-    The caller publishes the snapshot (repoints readers at it) only after its
-    audits pass; an existing snapshot is never modified.
-    """
-    for name, df in tables.items():
-        out = df
-        if name == "fact_sales":
-            out = df.withColumn("_year", (F.col("date_key") / 10000).cast("int"))
-            out.write.mode("errorifexists").partitionBy("_year").parquet(table_path(location, name))
-        else:
-            out.write.mode("errorifexists").parquet(table_path(location, name))
-    return location
-
-
-def read_snapshot_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    df = read_table(spark, location, name)
-    return df.drop("_year") if "_year" in df.columns else df
-
-
-def append_rows(df: DataFrame, location: str, name: str) -> None:
-    """Bulk-append rows to one table of a snapshot folder."""
-    if name == "fact_sales":
-        (
-            df.withColumn("_year", (F.col("date_key") / 10000).cast("int"))
-            .write.mode("append")
-            .partitionBy("_year")
-            .parquet(table_path(location, name))
-        )
-    else:
-        df.write.mode("append").parquet(table_path(location, name))
