@@ -12,8 +12,10 @@
    are confirmed on the full shingle sets. Only texts that aren't connected yet
    are compared, so that a cluster of many copies takes few comparisons, but all
    of these are, so that no component is split.
-4. Clusters of more than ``BLOCK`` texts are first handled in blocks. Then the
-   texts outside a cluster's largest component are compared with every block.
+4. Clusters of more than ``BLOCK`` texts are first handled in blocks. A sample of
+   all blocks then joins the components that go on from one block to the next.
+   Only texts that are still outside their cluster's largest component are
+   compared with the other blocks, one block of them with one other at a time.
 
 Two texts of the threshold's similarity, 0.8, miss each other in all trees with
 a probability below 0.001, and the more similar they are the less.
@@ -41,6 +43,8 @@ HASHES = TREES * DEPTH
 MARGIN = 0.12
 #: Texts of a region or cluster that are compared in one piece of work.
 BLOCK = 4096
+#: The sample that joins the blocks of a cluster has about ``BLOCK`` texts, but so many of each block at least.
+SAMPLED = 16
 
 SKETCH = StructType([
     StructField("n_shingles", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType()),
@@ -144,10 +148,12 @@ def _centre(marks: np.ndarray) -> int:
 def _confirmed(least_alike: float, percent: int):
     """Connect the texts of each cluster by links that hold on the full sets; yields a star for each component.
 
-    Rows that aren't at home in a block are only compared with those that are.
+    If a group has visitors, rows that aren't at home in it, only these are
+    compared with the others. One that has joined the cluster's main component
+    needs no more links: other texts outside that component seek theirs themselves.
     """
 
-    def connect_group(ids, component, home, marks, sets) -> list[tuple[int, int]]:
+    def connect_group(component, home, main, marks, sets) -> list[tuple[int, int]]:
         names, group = np.unique(component, return_inverse=True)
         made = []
         if not home.any():
@@ -160,12 +166,16 @@ def _confirmed(least_alike: float, percent: int):
                 made.append((component[x], component[y]))
                 group = np.where(group == group[y], group[x], group)
 
+        seeking = np.arange(len(home)) if home.all() else np.flatnonzero(~home)
         centre = np.flatnonzero(home)[_centre(marks[home])]
-        for x in np.flatnonzero((marks == marks[centre]).mean(1) >= least_alike):
+        for x in seeking[(marks[seeking] == marks[centre]).mean(1) >= least_alike]:
             if group[x] != group[centre]:
                 try_link(x, centre)
-        largest = np.bincount(group).argmax()
-        for x in np.flatnonzero(group != largest):
+        settled = main if main.any() or not home.all() else group == np.bincount(group).argmax()
+        settled = np.flatnonzero(settled)[:1]
+        for x in seeking:
+            if (group[settled] == group[x]).any():
+                continue
             alike = (marks == marks[x]).mean(1)
             near = np.flatnonzero((alike >= least_alike) & home & (group != group[x]))
             for y in near[np.argsort(-alike[near], kind="stable")]:
@@ -174,11 +184,11 @@ def _confirmed(least_alike: float, percent: int):
         return made
 
     def work(table: pa.Table) -> tuple[np.ndarray, ...]:
-        ids, component, home = (table.column(c).to_numpy(zero_copy_only=False) for c in ("id", "component", "home"))
+        component, home, main = (table.column(c).to_numpy(zero_copy_only=False) for c in ("component", "home", "main"))
         marks, starts, made = _signatures(table), _starts(table), []
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         for a, b in zip(starts[:-1], starts[1:]):
-            made += connect_group(ids[a:b], component[a:b], home[a:b], marks[a:b], sets[a:b])
+            made += connect_group(component[a:b], home[a:b], main[a:b], marks[a:b], sets[a:b])
         return tuple(np.array(made, np.int64).reshape(-1, 2).T)
 
     return work
@@ -217,19 +227,42 @@ def _links(texts: DataFrame, documents: DataFrame, size: int, percent: int) -> D
     least_alike = percent / 100 - MARGIN
     clusters = persist(connect(_likely_pairs(texts, least_alike)).select(F.col("a").alias("id"), F.col("component").alias("region")), "clusters")
     rows = persist(_cluster_rows(texts, clusters, documents, size), "cluster_texts")
-    confirm = _by_group(_confirmed(least_alike, percent), ["a", "b"])
-    alone = rows.withColumns({"component": F.col("id"), "home": F.lit(True)}).drop("blocks")
-    joined = connect(_sorted_groups(alone).mapInArrow(confirm, "a long, b long"))
-    if rows.where("blocks > 1").isEmpty():
+    rows = rows.withColumns({"home": F.lit(True), "main": F.lit(False)})
+
+    def confirm(groups: DataFrame) -> DataFrame:
+        return _sorted_groups(groups).mapInArrow(_by_group(_confirmed(least_alike, percent), ["a", "b"]), "a long, b long")
+
+    def joined_by(links: DataFrame) -> DataFrame:
+        return persist(connect(joined.select("a", F.col("component").alias("b")).union(links)), "joined")
+
+    joined = connect(confirm(rows.withColumn("component", F.col("id")).drop("blocks")))
+    large = rows.where("blocks > 1")
+    if large.isEmpty():
         return joined
     joined = persist(joined, "joined")
-    own = rows.where("blocks > 1").join(joined.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    largest = own.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"))
-    every = F.when(F.col("component") != F.col("largest"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    spread = own.join(largest, "region").withColumn("at", F.explode(every)).withColumn("home", F.col("at") == F.col("block"))
-    across = _sorted_groups(spread.drop("block", "blocks", "largest").withColumnRenamed("at", "block")).mapInArrow(confirm, "a long, b long")
-    return connect(joined.select("a", F.col("component").alias("b")).union(across))
+    sampled = F.pmod(F.xxhash64("region", "id"), F.least("blocks", F.lit(max(1, BLOCK // SAMPLED)))) == 0
+    sample = _with_components(large.where(sampled), joined).withColumn("block", F.lit(0).cast("long"))
+    joined = joined_by(confirm(sample.drop("blocks")))
+    return joined_by(confirm(_visits(_with_components(large, joined))))
+
+
+def _with_components(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return rows.join(joined.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """Groups of one block of a cluster and at most about ``BLOCK`` visitors: texts of other blocks outside the largest component."""
+    sizes = rows.groupBy("region", "component").agg(F.count("*").alias("n"))
+    clusters = sizes.groupBy("region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("parts")).where("parts > 0")
+    rows = rows.join(clusters, "region").withColumn("main", F.col("component") == F.col("largest"))
+    at_home = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("at", F.col("block"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("block"))
+    visiting = rows.where("not main").withColumns({
+        "part": F.pmod(F.xxhash64("region", "id"), "parts"), "at": F.explode(others), "home": F.lit(False)})
+    return at_home.unionByName(visiting).withColumn("block", F.col("at") * F.col("parts") + F.col("part")).drop(
+        "at", "part", "parts", "blocks", "largest")
 
 
 def group_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,

@@ -76,6 +76,24 @@ def test_duplicates_match_all_pairs(spark, documents, monkeypatch, size, block):
     assert near_duplicates.group_duplicates(documents.limit(0)).count() == 0
 
 
+def test_large_clusters_are_not_copied_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    grouped, sizes = near_duplicates._sorted_groups, []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return grouped(rows)
+
+    base = prose(300)
+    other = changed(base, 0.03)  # near enough to be in the base's cluster, too far from it to be linked
+    texts = [changed(base, 0.007) for _ in range(600)] + [changed(other, 0.007) for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "_sorted_groups", counted)
+    found = near_duplicates.group_duplicates(table).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 600 * (i >= 600) for i in range(620)}
+    assert max(sizes[1:]) < 5 * len(texts)
+
+
 def test_leaks_match_brute_force(spark, documents):
     items = [("a", BASE), ("b", "one two"), ("b", "ÑANDÚ… x"), ("c", None), ("d", ""), (None, "one"), ("e", TEXTS[-1][:400])]
     table = spark.createDataFrame(items, "item_id string, text string")
