@@ -2,9 +2,9 @@
 
 Fixed cutoffs fit one kind of text and fail on others. Here a quantile sketch of
 every measure is kept for each pair of language and source. Sketches merge, so
-that they can be kept with each load and combined later; small groups take their
-language's merged sketch. The limits are fences around the middle half of the
-group's documents, joined back to the documents for filtering.
+that they can be kept with each load and combined later. The limits are fences
+around the middle half of the group's documents, joined back to the documents for
+filtering. The fewer documents a group has, the more its language's count too.
 
 All work is done by Spark's own functions.
 """
@@ -29,8 +29,8 @@ RATES = {
 }
 #: Fences lie this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 3.0
-#: Groups with fewer documents take the limits of their language.
-MIN_GROUP = 200
+#: A group's language counts as much as so many documents of its own.
+LANGUAGE_WEIGHT = 20
 
 
 def _repeated_words(words: Column) -> Column:
@@ -85,17 +85,26 @@ def sketch_rates(measured: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(rate) for rate, c in _rates().items()])
 
 
-def learn_limits(sketches: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """One row of limits for each language and source: ``<rate>_low`` and ``<rate>_high``."""
+def learn_limits(sketches: DataFrame, language_weight: float = LANGUAGE_WEIGHT) -> DataFrame:
+    """One row of limits for each language and source: ``<rate>_low`` and ``<rate>_high``.
+
+    Quartiles are averages of the group's and its language's, weighted by the
+    group's size, so that limits change little with each document. How far the
+    two lie apart widens the fences: a small source that differs from its language
+    may well be right to.
+    """
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(
         *[F.kll_merge_agg_double(rate).alias(f"_{rate}") for rate in RATES])
     joined = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
+    own = F.col("n") / (F.col("n") + language_weight)
     limits = []
     for rate, (slack, both) in RATES.items():
-        sketch = F.when(F.col("n") >= min_group, F.col(rate)).otherwise(F.col(f"_{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = FENCE_WIDTH * (high - low) + slack
-        limits += [(high + reach).alias(f"{rate}_high"), (low - reach if both else F.lit(0.0)).alias(f"{rate}_low")]
+        quartiles = [[F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (rate, f"_{rate}")] for q in (0.25, 0.75)]
+        low, high = (own * a + (1 - own) * b for a, b in quartiles)
+        low_apart, high_apart = (own * (1 - own) * F.abs(a - b) for a, b in quartiles)
+        top = high + FENCE_WIDTH * (high - low + high_apart) + slack
+        bottom = low - FENCE_WIDTH * (high - low + low_apart) - slack
+        limits += [top.alias(f"{rate}_high"), (bottom if both else F.lit(0.0)).alias(f"{rate}_low")]
     return joined.select("lang", "source", *limits)
 
 

@@ -181,6 +181,14 @@ def test_limits_adapt_to_the_source(spark):
     assert {(r.source, r.doc_id) for r in judged.where("not kept and not base_failed").collect()} == {("prose", 3)}
 
 
+@pytest.mark.parametrize("size", [40, 199, 200])
+def test_small_sources_are_judged_by_their_own_documents(spark, size):
+    rows = [(i, prose(50).replace(" ", "# " if s == "code" or i == 3 else " "), "en", s)
+            for s, n in (("prose", 1000), ("code", size)) for i in range(n)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {(r.source, r.doc_id) for r in judged.where("not kept and not base_failed").collect()} == {("prose", 3)}
+
+
 def test_personal_data(spark):
     # Addresses, numbers and keys are made up.
     texts = [None, "", "a@b.c", "x@y.com_z@q.org", "1.2.3.4.5.6.7.8 256.1.1.1", "+1 (425) 555-9684", "é😀 4111 1111 1111 1111, 4111111111111112",
