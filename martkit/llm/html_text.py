@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas, less the share of
 its text that is links, and passes them to the elements around it, half as much
 with each level. The element with the most points, again discounted by its link
-density, holds the article; neighbours of it that score well are kept with it.
+density, marks the article. All of the article or main element around it is
+kept, or else its neighbours, except for what is mostly links.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr img br".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that hold page furniture.
-FURNITURE = frozenset("nav footer aside form button menu dialog head".split())
+FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 #: The same, as told by the words of an element's class, id or role.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|"
@@ -39,6 +40,7 @@ FURNITURE_NAMES = re.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd dt h1 h2 h3 h4 h5 h6".split())
 #: An element of the first kind ends an open one of the second, unless one of the third lies between.
 ENDS = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
@@ -50,6 +52,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.skipped = ["#page"], [0], [False]
+        self.forms = [0]  # the outermost form around each element, or 0
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._text, self._linked, self._in_link = [0], [], 0, False
         at = 0
@@ -108,17 +111,26 @@ class _Page:
         named = tag not in ("body", "html") and attributes and any(
             FURNITURE_NAMES.search(next(filter(None, m.groups()), "")) for m in NAMES.finditer(attributes))
         self.skipped.append(self.skipped[parent] or tag in FURNITURE or tag == "header" and not in_article or bool(named))
+        self.forms.append(self.forms[parent] or (len(self.tags) if tag == "form" else 0))
         self.tags.append(tag)
         self.parents.append(parent)
         self._open.append(len(self.tags) - 1)
 
 
 def main_text(source: str | None) -> str:
-    """The blocks of the article in page order, joined by one space; empty for null, empty or textless pages."""
+    """The blocks of the article in page order, joined by one space; empty for null, empty or textless pages.
+
+    A form is left out unless it holds most of the page's text.
+    """
     if not source:
         return ""
     page = _Page(source)
     blocks = [b for b in page.blocks if not page.skipped[b[0]]]
+    in_form = [0] * len(page.tags)
+    for node, text, _ in blocks:
+        in_form[page.forms[node]] += len(text)
+    total = sum(in_form)
+    blocks = [b for b in blocks if not page.forms[b[0]] or 2 * in_form[page.forms[b[0]]] > total]
     if not blocks:
         return ""
     tags, parents = page.tags, page.parents
@@ -139,11 +151,22 @@ def main_text(source: str | None) -> str:
         linked[parents[i]] += linked[i]
     worth = [(p + 10 * (t in ARTICLES)) * (1 - k / n) if n else 0.0 for p, t, k, n in zip(points, tags, linked, length)]
     best = max(range(len(tags)), key=worth.__getitem__)
+    around = [best]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    article = max((k for k, i in enumerate(around) if tags[i] in ARTICLES), default=None)
+    path = set(around[: 2 if article is None else article + 1])
+    top = None if article is None else around[article]
     inside = [False] * len(tags)
     for i in range(len(tags)):
-        beside = i and best and parents[i] == parents[best] and (
-            worth[i] >= max(10, worth[best] / 5) or tags[i] == "p" and length[i] > 80 and linked[i] < length[i] / 4)
-        inside[i] = i == best or bool(beside) or bool(i) and inside[parents[i]]
+        if i in path:
+            inside[i] = True
+        elif i and parents[i] in path and parents[i] != best:
+            inside[i] = 2 * linked[i] <= length[i] or tags[i] in HEADINGS
+        elif i and top and parents[i] == parents[top]:
+            inside[i] = worth[i] >= max(10, worth[best] / 5) or tags[i] == "p" and length[i] > 80 and linked[i] < length[i] / 4
+        else:
+            inside[i] = inside[parents[i]]
     return " ".join(text for node, text, _ in blocks if inside[node])
 
 

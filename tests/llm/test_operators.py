@@ -218,6 +218,14 @@ def test_main_text():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>", "<form id=page><div>{}</div></form>"])
+def test_main_text_of_nested_pages(around):
+    long = "A long paragraph, with commas, and with enough words to be worth some points, as articles have."
+    body = f"<h1>Title</h1><div>{f'<p>{long}</p>' * 5}</div><ul><li>One</li></ul><div><a href=x>More pages</a></div><p>Short end.</p>"
+    page = f"<html><body><nav>Home</nav>{around.format(body)}<footer>Imprint</footer></body></html>"
+    assert html_text.main_text(page) == " ".join(["Title", *[long] * 5, "One", "Short end."])
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults, in forms that training has not all seen.
     insults = ["gruk" + e for e in ("", "el", "en", "ish", "ster", "o")]
