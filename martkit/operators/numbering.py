@@ -1,0 +1,37 @@
+"""Number the rows of a large table in any order, without gaps and without one task that sees them all."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from martkit.sources.warehouse import new_run_dir
+
+#: Low bits of Spark's increasing ids, which number the rows of one partition.
+ROW_BITS = (1 << 33) - 1
+
+
+def number_rows(df: DataFrame, order: Sequence[str], out: str, start: int | Column = 0) -> DataFrame:
+    """Add ``out`` = start + 1, 2, ... in the order of ``order`` (ascending, nulls first).
+
+    Equals ``start + row_number() OVER (ORDER BY order...)``. Spark deals the
+    rows to partitions by bounds that it samples from the order columns, so
+    sparse values, such as hashes, spread as well as dense ones, and rows that
+    agree in the first column are split by the others. Each partition is sorted
+    and written with its row numbers; the counts of the partitions before are
+    then added. Rows that agree in all order columns get their numbers in any
+    order, but keep them, as they are read from the written table.
+    """
+    path = f"{new_run_dir(df.sparkSession, 'numbered')}.parquet"
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(ROW_BITS)}).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    # one row for each partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(out, (first + F.col("_before") + F.col("_row") + 1).cast("long"))
+    return numbered.select(*[c for c in df.columns if c != out], out)
