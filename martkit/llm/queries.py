@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm import (
     class_model,
+    collocations,
     decontamination,
     html_text,
+    merkle_manifest,
     near_duplicates,
     packing,
     personal_data,
     quality_rules,
+    repeated_passages,
     token_files,
     toxicity,
     url_filter,
@@ -68,3 +71,18 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of each page."""
     return html_text.page_texts(read_table(spark, location, "pages"))
+
+
+def shared_passages(spark: SparkSession, location: str) -> DataFrame:
+    """What stays of each document without the passages that an earlier one has too."""
+    return repeated_passages.removal_report(read_table(spark, location, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """A proof for each document that it belongs to the dataset unchanged, tried on damaged documents too."""
+    return merkle_manifest.manifest_report(read_table(spark, location, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language that belong together."""
+    return collocations.mine_collocations(read_table(spark, location, "documents"))

@@ -35,13 +35,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    values = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+_EXACT_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
+_VALUES = _EXACT_VALUES.copy()
+_VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 _BASE = 0xD6E8FEB86659FD93
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -101,8 +97,9 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int
         at = to
 
 
-def hash_words(texts: pa.Array, separators: bytes = BLANKS, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
-    """Find and hash the words of all texts; a null text has none.
+def hash_words(texts: pa.Array, separators: bytes = BLANKS, cuts: Callable[[np.ndarray], np.ndarray] | None = None,
+               exact: bool = False) -> Words:
+    """Find and hash the words of all texts; a null text has none. With ``exact``, upper and lower case differ.
 
     ``cuts`` may mark, for each byte but the first, whether a new word begins there though no separator lies before it.
     """
@@ -125,7 +122,7 @@ def hash_words(texts: pa.Array, separators: bytes = BLANKS, cuts: Callable[[np.n
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
     powers, inverse = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[:-1], out=sums[1:])
+    np.cumsum((_EXACT_VALUES if exact else _VALUES)[data] * powers[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds), data, sums)
 
@@ -154,6 +151,19 @@ def hash_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, first
 
 
+def join_words(words: Words, chosen: np.ndarray) -> pa.Array:
+    """For each text its chosen words (one flag for each word), joined by single blanks."""
+    at = np.flatnonzero(chosen)
+    sizes = words.ends[at] - words.starts[at] + 1  # each word and a blank after it
+    data = words.data[np.minimum(spread(words.starts[at], sizes), len(words.data) - 1)] if len(at) else np.zeros(0, np.uint8)
+    ends = np.cumsum(sizes)
+    data[ends - 1] = 0x20
+    edges = np.concatenate([[0], ends])[np.searchsorted(at, words.first)]
+    last = edges[1:][edges[1:] > edges[:-1]] - 1  # the blank after a text's last word goes
+    offsets = edges - np.searchsorted(last, edges)
+    return pa.LargeStringArray.from_buffers(len(words.first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.delete(data, last)))
+
+
 class HashTable:
     """Finds which of many hashes belong to a smaller, sorted set of keys."""
 
