@@ -7,7 +7,9 @@ At the short lengths one window stands for each full window: of those inside
 it, the one with the lowest hash. Equal passages choose the same one, so
 comparing about a quarter of all short windows misses nothing.
 
-Two windows count as equal if their 64-bit hashes are.
+Windows are compared in sorted order: Spark deals them out by ranges of their
+hash and document, so that even a window in a third of all documents is spread
+over many tasks. Two windows count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -18,14 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from martkit.llm.columns import add_columns, persist
 from martkit.llm.words import Words, hash_words, join_words, mix, runs
 
 #: Lengths are halved from the full one until they are at most this long.
 SHORTEST = 7
-#: What was found may be sent whole to every task up to so many numbers (64 MB); else texts are shuffled to it.
+#: The passages found may be sent whole to every task up to so many numbers (32 MB); else texts are shuffled to them.
 SENT_NUMBERS = 8_000_000
 
 _BASE = np.uint64(0x9FB21C651E98DF25)
@@ -108,11 +110,88 @@ def _windows(documents: DataFrame, window: int, lengths: list[int], places: bool
     return documents.select(*columns).mapInArrow(find, schema)
 
 
-def _attach(documents: DataFrame, found: DataFrame, keys: list[str], numbers: str, how: str) -> DataFrame:
-    """Join what was found to the documents, sending it to every task only if it is small."""
-    found = persist(found, "passages")
-    size = found.agg(F.sum(F.size(numbers) + 4)).first()[0] or 0
-    return documents.join(F.broadcast(found) if size <= SENT_NUMBERS else found, keys, how)
+class _Runs:
+    """Goes through windows sorted by hash and id, and passes on those whose hash occurs under several ids.
+
+    Only the rows of one hash and id are held. The first and last hash of a
+    partition may go on in the next one: their rows are passed on in any case,
+    and ``ends`` tells which ids they have here.
+    """
+
+    def __init__(self):
+        self.held: pa.Table | None = None
+        self.hash = self.low = self.high = self.first = None
+        self.several = False
+        self.ends: list[tuple] = []
+
+    def add(self, batch: pa.RecordBatch) -> pa.Table:
+        rows = pa.Table.from_batches([batch])
+        if self.held is not None:
+            rows = pa.concat_tables([self.held, rows])
+        hashes, ids = (rows[c].to_numpy() for c in ("h", "id"))
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        last = np.append(starts[1:], len(rows)) - 1
+        low, several = ids[starts], ids[starts] != ids[last]
+        if self.hash == hashes[0]:
+            low[0], several[0] = self.low, self.several or self.low != ids[last[0]]
+        elif self.hash is not None:
+            self._end()
+        passed = several.copy()
+        if self.first is None:
+            self.first = hashes[0]
+        if hashes[0] == self.first:
+            if len(starts) > 1:
+                self.ends.append((hashes[0], low[0], ids[last[0]]))
+            passed[0] = True
+        self.hash, self.low, self.high, self.several = hashes[-1], low[-1], ids[-1], bool(several[-1])
+        self.held = None if passed[-1] else rows.slice(starts[-1])
+        size = last - starts + 1
+        rows = rows.append_column("low", pa.array(np.repeat(low, size), rows.schema.field("id").type)).append_column("several", pa.array(np.repeat(several, size)))
+        return rows.filter(pa.array(np.repeat(passed, size)))
+
+    def _end(self) -> None:
+        if self.hash == self.first:
+            self.ends.append((self.hash, self.low, self.high))
+
+    def finish(self) -> pa.Table | None:
+        self.ends.append((self.hash, self.low, self.high))
+        if self.held is None:
+            return None
+        n = len(self.held)
+        return self.held.append_column("low", pa.array([self.low] * n, self.held.schema.field("id").type)).append_column("several", pa.array([False] * n))
+
+
+def repeated(windows: DataFrame) -> DataFrame:
+    """Rows whose hash ``h`` occurs under two or more values of ``id``, with the lowest of these as ``low``."""
+    fields = [*windows.schema.fields, StructField("low", windows.schema["id"].dataType), StructField("several", BooleanType()), StructField("ends", BooleanType())]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, schema = _Runs(), None
+        for batch in batches:
+            if batch.num_rows:
+                schema = batch.schema
+                for part in state.add(batch).to_batches():
+                    yield _flagged(part, False)
+        if schema is not None:
+            rest = state.finish()
+            for part in rest.to_batches() if rest is not None else ():
+                yield _flagged(part, False)
+            names = ["h", "low", "id"]
+            ends = {n: pa.array(v, schema.field("id" if n == "low" else n).type) for n, v in zip(names, zip(*state.ends))}
+            others = {f.name: pa.nulls(len(state.ends), f.type) for f in schema if f.name not in names}
+            columns = ends | others | {"several": pa.nulls(len(state.ends), pa.bool_())}
+            yield _flagged(pa.RecordBatch.from_pydict({n: columns[n] for n in [*schema.names, "low", "several"]}), True)
+
+    dealt = windows.repartitionByRange("h", "id").sortWithinPartitions("h", "id")
+    rows = persist(dealt.mapInArrow(compare, StructType(fields)), "windows")
+    # at most two hashes for each partition
+    ends = rows.where("ends").groupBy("h").agg(F.min("low").alias("end_low"), F.max("id").alias("end_high"))
+    joined = rows.where("not ends").join(F.broadcast(ends), "h", "left").where("several or end_low < end_high")
+    return joined.withColumn("low", F.least("low", "end_low")).select(*windows.columns, "low")
+
+
+def _flagged(rows: pa.RecordBatch, ends: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(rows.num_rows, ends))], names=[*rows.schema.names, "ends"])
 
 
 def _merged(window: int):
@@ -144,13 +223,10 @@ def find_repeats(documents: DataFrame, window: int = 13, id_col: str = "doc_id",
     lengths = window_lengths(window)
     rows = texts
     for step in range(1, len(lengths)):
-        found = _windows(rows, window, lengths[:step], places=False)
-        shared = found.groupBy("h").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-        known = found.join(shared.select("h"), "h").groupBy("id").agg(F.collect_set("h").alias("known"))
-        rows = _attach(texts, known, ["id"], "known", "inner")
-    found = persist(_windows(rows, window, lengths, places=True), "windows")
-    first = found.groupBy("h").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = found.join(first.select("h", "low"), "h").where("id > low").groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
+        known = repeated(_windows(rows, window, lengths[:step], places=False)).groupBy("id").agg(F.collect_set("h").alias("known"))
+        rows = texts.join(known, "id")
+    found = repeated(_windows(rows, window, lengths, places=True)).where("id > low")
+    later = found.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
     spans = StructType([StructField("spans", ArrayType(IntegerType()))])
     return later.mapInArrow(_span_batches(window), StructType([later.schema["id"], later.schema["text_hash"], *spans.fields]))
 
@@ -185,10 +261,11 @@ def remove_repeats(documents: DataFrame, window: int = 13, id_col: str = "doc_id
     null text). New columns: ``n_words``, the words before, and ``n_removed``.
     All rows and all other columns stay; columns of the new names are replaced.
     """
-    spans = find_repeats(documents, window, id_col, text_col).select(
-        F.col("id").alias("_passage_id"), F.col("text_hash").alias("_passage_text"), F.col("spans").alias("_passages"))
+    spans = persist(find_repeats(documents, window, id_col, text_col).select(
+        F.col("id").alias("_passage_id"), F.col("text_hash").alias("_passage_text"), F.col("spans").alias("_passages")), "passages")
+    size = spans.agg(F.sum(F.size("_passages") + 4)).first()[0] or 0
     keyed = documents.withColumns({"_passage_id": F.col(id_col), "_passage_text": F.hash(text_col)})
-    joined = _attach(keyed, spans, ["_passage_id", "_passage_text"], "_passages", "left")
+    joined = keyed.join(F.broadcast(spans) if size <= SENT_NUMBERS else spans, ["_passage_id", "_passage_text"], "left")
     new = StructType([StructField(text_col, StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
     cleaned = add_columns(joined, [text_col, "_passages"], new, lambda: _remove, drop=["_passage_id", "_passage_text", "_passages"])
     order = documents.columns + [c for c in ("n_words", "n_removed") if c not in documents.columns]

@@ -65,3 +65,23 @@ def test_shuffled_joins_give_the_same(spark, monkeypatch):
 def test_lengths_double():
     assert repeated_passages.window_lengths(13) == [7, 13]
     assert repeated_passages.window_lengths(50) == [7, 13, 25, 50]
+
+
+@pytest.mark.parametrize("batch", [3, 10_000])
+def test_frequent_windows_reach_across_partitions(spark, batch):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}
+    before = {k: spark.conf.get(k) for k in settings}
+    rows = [(int(h), int(i), k) for k, (h, i) in enumerate(zip(RNG.choice([5, -3, 8, 9, 10, 11], 900, p=[0.7, 0.2, 0.04, 0.03, 0.02, 0.01]), RNG.integers(0, 300, 900)))]
+    rows += [(20 + k, k, k) for k in range(30)] + [(60, 1, 1), (60, 1, 2), (60, 2, 1)]
+    ids: dict = {}
+    for h, i, _ in rows:
+        ids.setdefault(h, set()).add(i)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        table = spark.createDataFrame(rows, "h long, id long, at int")
+        found = [tuple(r) for r in repeated_passages.repeated(table).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(found) == sorted((*r, min(ids[r[0]])) for r in rows if len(ids[r[0]]) > 1)
