@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martkit.llm.columns import add_columns
+from martkit.llm.columns import add_columns, persist
 from martkit.llm.words import Words, hash_words, mix, runs, spread
 
-#: Words in a window, and words from one window's start to the next.
-WINDOW, STRIDE = 64, 56
+#: Words in a window, and words from one window's start to the next: each passage of up to 32 words lies whole in one.
+WINDOW, STRIDE = 64, 32
 #: Size of the word vectors and of the network's state in each direction; buckets of hashed words and sequences.
 WIDTH, STATE, BUCKETS = 12, 8, 1 << 16
 #: Lengths of the character sequences, in bytes.
@@ -262,11 +262,16 @@ class _Scorer:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", size: int = SAMPLE, longest: int = LONGEST) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``size`` texts with each label, in a random but repeatable order, of at most ``longest`` characters."""
+    """Up to ``size`` texts with each label, in a random but repeatable order, of at most ``longest`` characters.
+
+    The sample is drawn from ids alone; only the texts drawn are then fetched.
+    """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    rows = documents.where(F.length(text_col).between(1, longest)).select(id_col, text_col).join(known, id_col)
-    taken = [rows.where(F.col("_label") == k).orderBy(F.xxhash64(id_col), id_col).limit(size).select(text_col, "_label").toArrow() for k in (0, 1)]
-    table = pa.concat_tables(taken).combine_chunks()
+    short = documents.where(F.length(text_col).between(1, longest))
+    ids = short.select(id_col).distinct().join(known, id_col)
+    drawn = [ids.where(F.col("_label") == k).orderBy(F.xxhash64(id_col), id_col).limit(size) for k in (0, 1)]
+    sample = F.broadcast(persist(drawn[0].union(drawn[1]), "labelled"))  # 2 * size rows at most
+    table = short.select(id_col, text_col).join(sample, id_col).orderBy(F.xxhash64(id_col), id_col, text_col).select(text_col, "_label").toArrow().combine_chunks()
     texts = table[text_col].cast(pa.large_string())
     return pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.large_string()), table["_label"].to_numpy().astype(np.int64)
 
@@ -286,9 +291,9 @@ def score_toxicity(documents: DataFrame, net: Network | None, text_col: str = "t
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Network | None:
-    """Train on a bounded sample of labelled documents; None if one of the labels is missing."""
+    """Train on a bounded sample of labelled documents; None unless there are texts with words for both labels."""
     texts, known = labelled_sample(documents, labels)
-    return train(texts, known) if len(np.unique(known)) == 2 else None
+    return train(texts, known) if len(np.unique(known[hash_words(texts).counts > 0])) == 2 else None
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:

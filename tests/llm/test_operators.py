@@ -241,6 +241,8 @@ def test_toxicity_on_held_out_texts(spark):
     right = np.mean([r.predicted == r.toxic for r in found])
     assert right > 0.95 and all(0 <= r.score <= 1 for r in found)
     assert toxicity.toxicity_report(table, table.limit(0)).agg(F.max("score")).first()[0] == 0
+    blank = table.withColumn("text", F.when(F.col("toxic") == 1, " \n").otherwise(F.col("text")))
+    assert toxicity.toxicity_report(blank, table).agg(F.max("score")).first()[0] == 0
 
 
 def test_class_model_scores(spark, documents, monkeypatch):
