@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from martkit.llm.columns import add_columns, persist
+from martkit.llm.expressions import BLANK
 from martkit.llm.words import Words, hash_words, mix, runs, spread
 
 #: Words in a window, and words from one window's start to the next: each passage of up to 32 words lies whole in one.
@@ -57,6 +58,25 @@ def _parts(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (codes[order] >> np.uint64(48)).astype(np.int64), np.searchsorted(owner[order], np.arange(len(at) + 1))
 
 
+def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of all distinct words, as ``_parts`` gives them, the number of each word, and where each text begins.
+
+    Texts are taken in runs, as finding words takes many times the memory of the texts.
+    """
+    hashes, counts, found, parts, sizes = [], [np.zeros(1, np.int64)], [], [], []
+    for at, to in runs(texts):
+        words = hash_words(texts.slice(at, to - at))
+        distinct, sample = np.unique(words.hashes, return_index=True)
+        buckets, first = _parts(words, sample)
+        for held, new in zip((hashes, counts, found, parts, sizes), (words.hashes, words.counts, distinct, buckets, np.diff(first))):
+            held.append(new)
+    sizes, parts = np.concatenate(sizes), np.concatenate(parts)
+    chosen = np.unique(np.concatenate(found), return_index=True)[1]
+    buckets = parts[spread((np.cumsum(sizes) - sizes)[chosen], sizes[chosen])]
+    word_of = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+    return buckets, np.concatenate([[0], np.cumsum(sizes[chosen])]), word_of, np.cumsum(np.concatenate(counts))
+
+
 def _cut(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, length and text of overlapping windows that cover all words of all texts."""
     counts = np.diff(first)
@@ -94,7 +114,13 @@ class Network:
                     "back": draw(2, STATE, 3 * STATE), "look": draw(2 * STATE), "out": draw(2 * STATE), "base": np.zeros(1, np.float32)})
 
     def embed(self, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.weights["vectors"][buckets], first[:-1]) / np.diff(first)[:, None].astype(np.float32)
+        """Mean vectors of words, some thousands at a time."""
+        made = np.empty((len(first) - 1, WIDTH), np.float32)
+        for at in range(0, len(made), 1 << 14):
+            part = first[at : at + (1 << 14) + 1]
+            sums = np.add.reduceat(self.weights["vectors"][buckets[part[0] : part[-1]]], part[:-1] - part[0])
+            made[at : at + (1 << 14)] = sums / np.diff(part)[:, None].astype(np.float32)
+        return made
 
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
         """What each word adds to the gates, for both directions."""
@@ -177,10 +203,8 @@ def _highest(logits: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 5) -> Network:
     """Train on texts with labels 0 and 1; texts without words are left out."""
-    words = hash_words(texts)
-    _, sample, word_of = np.unique(words.hashes, return_index=True, return_inverse=True)
-    buckets, first = _parts(words, sample)
-    start, length, text = _cut(words.first)
+    buckets, first, word_of, begins = _vocabulary(texts)
+    start, length, text = _cut(begins)
     net, rng = Network.fresh(), np.random.default_rng(seed)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     used, step = np.unique(text), 0
@@ -262,12 +286,12 @@ class _Scorer:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", size: int = SAMPLE, longest: int = LONGEST) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``size`` texts with each label, in a random but repeatable order, of at most ``longest`` characters.
+    """Up to ``size`` texts with words for each label, in a random but repeatable order, of at most ``longest`` characters.
 
     The sample is drawn from ids alone; only the texts drawn are then fetched.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    short = documents.where(F.length(text_col).between(1, longest))
+    short = documents.where(F.length(text_col).between(1, longest) & F.col(text_col).rlike("[^" + BLANK[1:]))
     ids = short.select(id_col).distinct().join(known, id_col)
     drawn = [ids.where(F.col("_label") == k).orderBy(F.xxhash64(id_col), id_col).limit(size) for k in (0, 1)]
     sample = F.broadcast(persist(drawn[0].union(drawn[1]), "labelled"))  # 2 * size rows at most
@@ -293,7 +317,7 @@ def score_toxicity(documents: DataFrame, net: Network | None, text_col: str = "t
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Network | None:
     """Train on a bounded sample of labelled documents; None unless there are texts with words for both labels."""
     texts, known = labelled_sample(documents, labels)
-    return train(texts, known) if len(np.unique(known[hash_words(texts).counts > 0])) == 2 else None
+    return train(texts, known) if len(np.unique(known)) == 2 else None
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
