@@ -109,7 +109,7 @@ def fit_models(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     model = _join(whole, seasonal, keys) if keys else whole.crossJoin(seasonal)
 
     # A calendar month that repeats tells the trend from the yearly effects.
-    seasonal_ok = F.col("s_Stt") > 0
+    seasonal_ok = (F.col("n") >= 3) & (F.col("s_Stt") > 0)
     trend_ok = (F.col("n") >= 3) & (F.col("Stt") > 0)
     mode = F.when(seasonal_ok, F.lit("seasonal")).when(trend_ok, F.lit("trend")).otherwise(F.lit("last_value"))
     model = model.withColumn("mode", mode)

@@ -62,3 +62,8 @@ def city_revenue_at_sale_time(spark: SparkSession, location: str) -> DataFrame:
     return history.city_revenue_at_sale_time(
         read_table(spark, location, "fact_sales"), read_table(spark, location, "dim_customer")
     )
+
+
+def rebuild_customer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Customer versions rebuilt from the dimension and the whole change log."""
+    return history.rebuild_customer_history(read_table(spark, location, "dim_customer"), read_table(spark, location, "customer_updates"))
