@@ -127,3 +127,36 @@ BASKET_STATS_SQL = f"""
 SELECT COUNT(*) FILTER (WHERE len(items) >= 2) AS multi_item_orders, COUNT(*) AS total_orders
 FROM ({_ORDER_ITEMS_SQL})
 """
+
+
+def customer_items(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, item: str = "sub_category") -> DataFrame:
+    """What each customer has ever bought: ``customer_id`` and the sorted distinct ``items``, over all versions and orders."""
+    bought = fact.select("customer_key", "product_key").distinct()
+    items = bought.join(dim_product.select("product_key", F.col(item).alias("_item")).where("_item is not null"), "product_key")
+    owners = items.select("customer_key", "_item").distinct().join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+    return owners.groupBy("customer_id").agg(F.array_sort(F.collect_set("_item")).alias("items"))
+
+
+def recommend_items(customers: DataFrame, rules: DataFrame, top: int = 3) -> DataFrame:
+    """Suggest to each customer up to ``top`` items that rules lead to from what the customer has.
+
+    A rule with one consequent applies if the customer has all its antecedents
+    but not the consequent. Customers with equal items get equal suggestions, so
+    each distinct set of items is looked up once. Rules are indexed by the
+    antecedent that the fewest sets have: only sets with that item are compared
+    with a rule. Returns ``customer_id``, ``position`` (by falling lift, then by
+    name), the item as ``sub_category`` and its highest ``lift``.
+    """
+    sets = customers.select("items").distinct()
+    owned = sets.select("items", F.explode("items").alias("_key"))
+    rarity = owned.groupBy("_key").agg(F.count("*").alias("_n"))
+    single = rules.where(F.size("consequents") == 1).select("antecedents", F.col("consequents")[0].alias("sub_category"), "lift")
+    indexed = single.withColumn("_key", F.explode("antecedents")).join(rarity, "_key").groupBy("antecedents", "sub_category", "lift").agg(
+        F.min_by("_key", F.struct("_n", "_key")).alias("_key"))
+    applies = (F.size(F.array_except("antecedents", "items")) == 0) & ~F.array_contains("items", F.col("sub_category"))
+    suggested = owned.join(indexed, "_key").where(applies).groupBy("items", "sub_category").agg(F.max("lift").alias("lift"))
+    # a set has at most as many suggestions as there are items
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("lift")).alias("order"), "sub_category", "lift"))), 1, top)
+    ranked = suggested.groupBy("items").agg(best.alias("_best"))
+    return customers.join(ranked, "items").select("customer_id", F.posexplode("_best").alias("_at", "_b")).select(
+        "customer_id", (F.col("_at") + 1).alias("position"), "_b.sub_category", "_b.lift")

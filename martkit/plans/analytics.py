@@ -110,6 +110,17 @@ def association_rules(spark: SparkSession, location: str, min_support: float = 0
     return rules
 
 
+def sub_category_recommendations(spark: SparkSession, location: str, min_support: float = 0.005,
+                                 min_confidence: float = 0.1) -> DataFrame:
+    """Up to three sub-categories for each customer to buy next."""
+    run = new_run_dir(spark, "recommendations")
+    _, _, rules = _rules(spark, location, run, min_support, min_confidence)
+    rules.write.parquet(f"{run}/rules.parquet")
+    wh = load_warehouse(spark, location)
+    baskets.customer_items(wh.fact_sales, wh.dim_product, wh.dim_customer).write.parquet(f"{run}/customer_items.parquet")
+    return baskets.recommend_items(spark.read.parquet(f"{run}/customer_items.parquet"), spark.read.parquet(f"{run}/rules.parquet"))
+
+
 def market_basket_analysis(spark: SparkSession, location: str) -> DataFrame:
     """Whole job: baskets, itemsets, rules; saves counts and the top 15 rules as CSV."""
     run = new_run_dir(spark, "market_basket_analysis")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_from_key
 from martkit.functions.keys import max_key
-from martkit.operators import audits, cleaning, dimensions, facts, history
+from martkit.operators import audits, cleaning, dimensions, facts, history, repair
 from martkit.sources.results import path_exists
 from martkit.sources.warehouse import (
     DIM_CUSTOMER_SCHEMA,
@@ -186,6 +186,36 @@ def incremental_load(extract: DataFrame, warehouse: str, load_date: date | str,
     return LoadResult(out_dir, appended, quarantine, unresolved, summary)
 
 
+def repair_warehouse(spark: SparkSession, warehouse: str, out_dir: str) -> DataFrame:
+    """Write and publish a clean copy of a warehouse under ``out_dir``, and return its facts.
+
+    Of equal dimension rows one survives, and facts are bound to it; of equal
+    facts one stays. What goes is written beside the snapshot with the reason:
+    ``removed_<dimension>``, ``quarantined_facts``. The old snapshot is only
+    read, and repairing the new one changes nothing.
+    """
+    folders = table_folders(spark, warehouse)
+    survivors = {}
+    for name in ("dim_product", "dim_customer", "dim_region"):
+        old = conform(read_published(spark, warehouse, name, folders), WAREHOUSE_SCHEMAS[name])
+        survivors[name] = _persist(repair.find_survivors(old, name), out_dir, f"survivors_{name}")
+        kept, removed = repair.split_dimension(survivors[name], name)
+        _write_tables({name: kept, f"removed_{name}": removed}, out_dir)
+    judged = _persist(repair.rebind_facts(read_published(spark, warehouse, "fact_sales", folders), survivors), out_dir, "judged_facts")
+    kept = repair.drop_copies(judged.where("reason is null"))
+    first, last = (date(k // 10000, k // 100 % 100, k % 100) for k in repair.CALENDAR)
+    ledger = read_published(spark, warehouse, LOADED_LINES, folders) if folders else spark.createDataFrame([], "source_file string, line_no long")
+    _write_tables({
+        "fact_sales": conform(kept, FACT_SALES_SCHEMA),
+        "quarantined_facts": judged.where("reason is not null"),
+        "dim_date": dimensions.build_dim_date(spark, first, last),
+        LOADED_LINES: ledger,
+    }, out_dir)
+    written = {t: read_table(spark, out_dir, t) for t in ("fact_sales", *survivors)}
+    _audit_and_publish(spark, out_dir, (first, last), written, {})
+    return written["fact_sales"]
+
+
 def reset_warehouse(spark: SparkSession, warehouse: str, out_dir: str) -> DataFrame:
     """Write an empty snapshot of all five tables and report their row counts.
 
@@ -224,5 +254,9 @@ def incremental_load_job(spark: SparkSession, location: str, load_date: str = "2
     return incremental_load(extract, location, load_date, new_run_dir(spark, "incremental_load")).facts
 
 
+def repair_warehouse_job(spark: SparkSession, location: str) -> DataFrame:
+    return repair_warehouse(spark, location, new_run_dir(spark, "repair_warehouse"))
+
+
 def reset_warehouse_job(spark: SparkSession, location: str) -> DataFrame:
     return reset_warehouse(spark, location, new_run_dir(spark, "reset_warehouse"))

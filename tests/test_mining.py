@@ -200,3 +200,34 @@ def test_kmeans_cost_and_local_optimum_on_warehouse(spark, sf001):
     best = ((pts - means[nearest]) ** 2).sum(-1)
     assert np.all(own <= best + 1e-9)
     assert cost <= 1.02 * _kmeanspp_best_cost(pts, 4)
+
+
+def test_recommendations_match_brute_force(spark):
+    rules = [(("a",), ("b",), 1.5), (("a", "c"), ("d",), 2.0), (("c",), ("d",), 2.5), (("a",), ("e",), 1.5), (("b",), ("a",), 1.1), (("z",), ("q",), 9.0),
+             (("a",), ("é",), 1.5), (("a", "b"), ("c", "d"), 7.0), (("a", "b", "c"), ("e",), 3.0), (("d",), ("a",), 0.5)]
+    names = ["a", "b", "c", "d", "e"]
+    customers = {f"C{mask}": [n for i, n in enumerate(names) if mask >> i & 1] for mask in range(32)} | {"twin": ["a", "c"]}
+    expected = set()
+    for customer, items in customers.items():
+        lifts: dict[str, float] = {}
+        for left, right, lift in rules:
+            if len(right) == 1 and set(left) <= set(items) and right[0] not in items:
+                lifts[right[0]] = max(lift, lifts.get(right[0], 0.0))
+        best = sorted(lifts.items(), key=lambda x: (-x[1], x[0]))[:3]
+        expected |= {(customer, i, item, lift) for i, (item, lift) in enumerate(best, 1)}
+    table = spark.createDataFrame([(list(a), list(c), x) for a, c, x in rules], "antecedents array<string>, consequents array<string>, lift double")
+    owned = spark.createDataFrame(list(customers.items()), "customer_id string, items array<string>")
+    assert {tuple(r) for r in baskets.recommend_items(owned, table).collect()} == expected
+    assert baskets.recommend_items(owned, table.limit(0)).count() == 0
+
+
+def test_customer_items_join_versions(spark):
+    fact, products = _facts(spark, {"O1": ["a", "b"], "O2": ["b"], "O3": ["c"]})
+    fact = fact.withColumn("customer_key", F.expr("case sale_id when 'O1' then 1L when 'O2' then 2L else 9L end"))
+    owners = spark.createDataFrame([(1, "X"), (2, "X"), (3, "Y")], "customer_key long, customer_id string")
+    assert [tuple(r) for r in baskets.customer_items(fact, products, owners).collect()] == [("X", ["a", "b"])]
+
+
+def test_two_points_a_year_apart_repeat_the_last(spark):
+    series = spark.createDataFrame([("s", dt.date(2020, 1, 1), 100.0), ("s", dt.date(2021, 1, 1), 200.0)], "name string, ds date, y double")
+    assert {r["mode"] for r in forecast.fit_models(series, ["name"]).collect()} == {"last_value"}
