@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas, less the share of
 its text that is links, and passes them to the elements around it, half as much
 with each level. The element with the most points, again discounted by its link
 density, marks the article. All of the article or main element around it is
-kept, or else its neighbours, except for what is mostly links.
+kept, or else its neighbours and those of the elements around it, as long as
+these are mostly text; what is mostly links goes.
 """
 
 from __future__ import annotations
@@ -35,11 +36,17 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 #: The same, as told by the words of an element's class, id or role.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|"
-    r"disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|"
-    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|masthead|menu|nav|"
+    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
+    r"widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of readers' comments, which may be longer than the article.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of a site's header; an article may have one too, with its title.
+HEADER_NAMES = re.compile(r"(?:^|(?<!article)(?<!entry)(?<!post)[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 ARTICLES = frozenset(("article", "main"))
+#: Elements around the whole page.
+WHOLE = frozenset(("#page", "html", "body"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd dt h1 h2 h3 h4 h5 h6".split())
 #: An element of the first kind ends an open one of the second, unless one of the third lies between.
@@ -52,6 +59,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.skipped = ["#page"], [0], [False]
+        self.named = [False]  # whether an element's own name says that it is furniture
         self.forms = [0]  # the outermost form around each element, or 0
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._text, self._linked, self._in_link = [0], [], 0, False
@@ -107,15 +115,26 @@ class _Page:
                 del self._open[i:]
                 break
         parent = self._open[-1]
-        in_article = any(self.tags[i] in ARTICLES for i in self._open) if tag == "header" else False
-        named = tag not in ("body", "html") and attributes and any(
-            FURNITURE_NAMES.search(next(filter(None, m.groups()), "")) for m in NAMES.finditer(attributes))
-        self.skipped.append(self.skipped[parent] or tag in FURNITURE or tag == "header" and not in_article or bool(named))
+        names = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)) if attributes and tag not in WHOLE else ""
+        header = tag == "header" or bool(HEADER_NAMES.search(names))
+        site_header = header and not any(self.tags[i] in ARTICLES for i in self._open)
+        self.skipped.append(self.skipped[parent] or tag in FURNITURE or tag == "header" and site_header or bool(COMMENT_NAMES.search(names)))
+        self.named.append(site_header or bool(FURNITURE_NAMES.search(names)))
         self.forms.append(self.forms[parent] or (len(self.tags) if tag == "form" else 0))
         self.tags.append(tag)
         self.parents.append(parent)
         self._open.append(len(self.tags) - 1)
 
+    def skip_named(self) -> None:
+        """Skip what is named as furniture, unless it holds most of the text: then the name only tells what else is in it."""
+        length = [0] * len(self.tags)
+        for node, text, _ in self.blocks:
+            length[node] += len(text) * (not self.skipped[node])
+        for i in range(len(length) - 1, 0, -1):
+            length[self.parents[i]] += length[i]
+        for i in range(1, len(length)):
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]] or self.named[i] and 2 * length[i] <= length[0]
+
 
 def main_text(source: str | None) -> str:
     """The blocks of the article in page order, joined by one space; empty for null, empty or textless pages.
@@ -125,6 +144,7 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = _Page(source)
+    page.skip_named()
     blocks = [b for b in page.blocks if not page.skipped[b[0]]]
     in_form = [0] * len(page.tags)
     for node, text, _ in blocks:
@@ -155,14 +175,21 @@ def main_text(source: str | None) -> str:
     while around[-1]:
         around.append(parents[around[-1]])
     article = max((k for k, i in enumerate(around) if tags[i] in ARTICLES), default=None)
-    path = set(around[: 2 if article is None else article + 1])
+    depth = 2 if article is None else article + 1
+    while article is None and depth < len(around):
+        outer, inner = around[depth], around[depth - 1]
+        if 2 * (linked[outer] - linked[inner]) > length[outer] - length[inner]:
+            break
+        depth += 1
+    path = set(around[:depth])
+    whole = {i for i in around[2:depth] if tags[i] in WHOLE}  # of the page itself, only single paragraphs are taken
     top = None if article is None else around[article]
     inside = [False] * len(tags)
     for i in range(len(tags)):
         if i in path:
             inside[i] = True
         elif i and parents[i] in path and parents[i] != best:
-            inside[i] = 2 * linked[i] <= length[i] or tags[i] in HEADINGS
+            inside[i] = (2 * linked[i] <= length[i] or tags[i] in HEADINGS) and (parents[i] not in whole or tags[i] in PARAGRAPHS)
         elif i and top and parents[i] == parents[top]:
             inside[i] = worth[i] >= max(10, worth[best] / 5) or tags[i] == "p" and length[i] > 80 and linked[i] < length[i] / 4
         else:

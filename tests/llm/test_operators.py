@@ -226,6 +226,31 @@ def test_main_text_of_nested_pages(around):
     assert html_text.main_text(page) == " ".join(["Title", *[long] * 5, "One", "Short end."])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout with-sidebar'><article>{title}{text}</article><div class=sidebar>Other things</div></div>",
+    "<div class=has-header><div class=header>Site name</div><div>{title}{text}</div></div>",
+    "<article class='post notice'>{title}{text}</article>",
+    "<article><header class=entry-header>{title}</header>{text}</article>",
+    "<main><div class=article-header>{title}</div><div>{text}</div></main>",
+    "<div class=post><div class=entry-header>{title}</div>{text}</div>",
+    "<div id=page>{title}<div><div>{text}</div></div></div>",
+    "{title}<div><div>{text}</div></div>",
+    "<article>{title}{text}</article><div id=comments>" + "<article class=comment><p>So long, and so true, and so on, I say.</p></article>" * 40 + "</div>",
+])
+def test_main_text_keeps_whole_articles(page):
+    long = "A long paragraph, with commas, and with enough words to be worth some points, as articles have."
+    end = "" if page.startswith("{") else "<p>Short end.</p>"
+    body = page.format(title="<h1>Title</h1>", text=f"<p>{long}</p>" * 5 + end)
+    found = html_text.main_text(f"<html><body><nav><a href=/>Home</a></nav>{body}<footer>Imprint</footer></body></html>")
+    assert found == " ".join(["Title", *[long] * 5, *(["Short end."] if end else [])])
+
+
+def test_main_text_keeps_what_lies_around_nested_paragraphs():
+    long = "A long paragraph, with commas, and with enough words to be worth some points, as articles have."
+    page = f"<body><div class=x><h1>Title</h1><div><div>{f'<p>{long}</p>' * 5}</div></div><p>Short end.</p></div><div><a href=/>More</a></div></body>"
+    assert html_text.main_text(page) == " ".join(["Title", *[long] * 5, "Short end."])
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults, in forms that training has not all seen.
     insults = ["gruk" + e for e in ("", "el", "en", "ish", "ster", "o")]
