@@ -3,7 +3,7 @@
 Attributes of a product, customer or region come from its first line in file
 order; later variants are ignored. Keys are handed out in the order of those
 first lines. Both steps are partition-independent: the first line is a
-``min_by`` aggregate and keys come from ``number_in_order``.
+``min_by`` aggregate and keys come from ``number_rows``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import OPEN_END_DATE, date_key, is_weekend, padded_day_name, padded_month_name
-from martkit.functions.keys import first_by_order, number_in_order
+from martkit.functions.keys import first_by_order, number_rows
 from martkit.operators.cleaning import CLEAN_ORDER_LINES_SQL
 
 FILE_ORDER = ("source_file", "line_no")
@@ -29,7 +29,7 @@ def _first_lines(clean: DataFrame, key: str, attrs) -> DataFrame:
 
 
 def _keyed(firsts: DataFrame, key_col: str, start: int | Column = 0) -> DataFrame:
-    return number_in_order(firsts, ["_fs"], "_fl", key_col, start=start)
+    return number_rows(firsts, ["_fs", "_fl"], key_col, start=start)
 
 
 def build_dim_product(clean: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.keys import number_in_order
+from martkit.functions.keys import number_rows
 from martkit.operators.cleaning import CLEAN_ORDER_LINES_SQL
 
 FACT_COLUMNS = (
@@ -79,7 +79,7 @@ def fact_rows(keyed: DataFrame, start_after: int | Column = 0) -> DataFrame:
     resolved = keyed.where(
         F.col("product_key").isNotNull() & F.col("customer_key").isNotNull() & F.col("region_key").isNotNull()
     )
-    numbered = number_in_order(resolved, ["source_file"], "line_no", "sale_key", start=start_after)
+    numbered = number_rows(resolved, ["source_file", "line_no"], "sale_key", start=start_after)
     return numbered.select(
         "sale_key",
         F.col("order_id").alias("sale_id"),

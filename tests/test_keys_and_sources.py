@@ -6,26 +6,43 @@ The CSV lines below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martkit.functions.keys import number_in_order
+from martkit.functions.keys import number_rows
 from martkit.operators import cleaning, dimensions
 from martkit.sources.extract import read_landed_csv, read_sales_extract
+from martkit.sources.warehouse import work_root
 
 
-def test_number_in_order_equals_global_row_number(spark):
+def test_numbers_equal_global_row_number(spark):
     df = spark.range(0, 5000).select(
-        (F.col("id") % 7).cast("string").alias("f"), ((F.col("id") * 7919) % 100003).alias("n")
-    ).dropDuplicates(["f", "n"])
+        F.when(F.col("id") % 7 > 0, (F.col("id") % 7).cast("string")).alias("f"), F.xxhash64("id").alias("n")
+    )
     expected = df.withColumn("k", F.row_number().over(Window.orderBy("f", "n")))
-    for parts in (1, 5, 23):
-        got = number_in_order(df.repartition(parts), ["f"], "n", "k", start=10, bucket_width=64)
-        diff = got.select("f", "n", (F.col("k") - 10).alias("k")).exceptAll(expected)
-        assert diff.count() == 0
+    for parts in (1, 23):
+        got = number_rows(df.repartition(parts), ["f", "n"], "k", start=10)
+        assert got.columns == expected.columns
+        assert got.select("f", "n", (F.col("k") - 10).alias("k")).exceptAll(expected).count() == 0
+    assert number_rows(df.limit(0), ["f", "n"], "k").count() == 0
+
+
+@pytest.mark.parametrize("rows", ["xxhash64(id) as a, 0 as b", "timestamp'2024-01-01' as a, xxhash64(id) as b"], ids=["sparse", "one instant"])
+def test_numbering_spreads_over_all_tasks(spark, rows):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        number_rows(spark.range(1_000_000).selectExpr(*rows.split(", ", 1)), ["a", "b"], "k")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    written = max(glob.glob(f"{work_root(spark)}/martkit/numbered/*"), key=os.path.getmtime)
+    sizes = sorted(r["count"] for r in spark.read.parquet(written).groupBy("_part").count().collect())
+    assert len(sizes) == 8 and sizes[-1] < 2 * sizes[4]
 
 
 def test_calendar_rows_and_names(spark):
