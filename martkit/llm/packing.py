@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from martkit.functions.keys import number_in_order
+from martkit.functions.keys import number_rows
 from martkit.llm.columns import add_columns, persist
 from martkit.llm.tokens import checksum, default_tokenizer, shared_tokenizer
 
@@ -61,6 +61,5 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     cut = add_columns(documents.select(id_col, text_col), [text_col], PIECES, lambda: _cut(path, longest), drop=[text_col])
     pieces = persist(cut.select(id_col, "doc_tokens", F.explode(F.arrays_zip("start", "length", "ids_crc32")).alias("p"))
                      .select(id_col, "p.*", "doc_tokens"), "pieces")
-    ordered = pieces.withColumn("_order", F.coalesce(F.col(id_col), F.lit(-1)).cast("long"))
-    numbered = number_in_order(ordered, ["length"], "_order", "sequence_id", start=-1, bucket_width=1 << 16, tiebreak=["start"])
+    numbered = number_rows(pieces, ["length", id_col, "start"], "sequence_id", start=-1)
     return numbered.select(id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
