@@ -272,3 +272,22 @@ SELECT ds, FALSE AS is_future FROM s
 UNION ALL
 SELECT CAST((SELECT MAX(ds) FROM s) + to_months(CAST(i AS INTEGER)) AS DATE), TRUE FROM range(1, 7) t(i)
 """
+
+
+def compare_actuals(actuals: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set new months' revenue beside what saved models predicted for them.
+
+    ``actuals`` has the ``keys``, ``ds`` and ``actual``. Months up to the last one
+    that a series' model was fitted on are left out.
+    ``status`` is 'above' or 'below' the predicted bounds, 'within' them, or
+    'unknown' where there are none, as for a series without a model.
+    """
+    keys = list(keys)
+    last = models.select(*keys, F.col("last_ds").alias("_last"))
+    new = _join(actuals, last, keys, "left").where("_last is null or ds > _last")
+    predicted = predict(models, new, keys).select(*keys, "ds", "actual", "yhat", "yhat_lower", "yhat_upper")
+    none = [F.lit(None).cast("double").alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")]
+    both = predicted.unionByName(new.where("_last is null").select(*keys, "ds", "actual", *none))
+    status = (F.when(F.col("yhat_lower").isNull(), "unknown").when(F.col("actual") > F.col("yhat_upper"), "above")
+              .when(F.col("actual") < F.col("yhat_lower"), "below").otherwise("within"))
+    return both.withColumn("status", status)

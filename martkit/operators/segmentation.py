@@ -64,6 +64,38 @@ def rfm_features(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
+def rfm_at(fact: DataFrame, dim_customer: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """Recency, frequency and monetary value as they were at each of several dates, from one scan of the facts.
+
+    Only sales before a snapshot count for it, and recency is the days up to it.
+    Sales are summed per order and period between snapshots; what held at a
+    snapshot is merged from the periods before it. One row per ``snapshot`` and
+    customer with a sale before it.
+    """
+    ids = dim_customer.select("customer_key", "customer_id")
+    period = sum((F.col("_date") >= F.lit(s).cast("date")).cast("int") for s in snapshots)
+    sales = dated_facts(fact).withColumn("_period", period).where(F.col("_period") < len(snapshots))
+    orders = sales.groupBy("customer_key", "sale_id", "_period").agg(F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount"))
+    orders = orders.join(ids, "customer_key").groupBy("customer_id", "sale_id", "_period").agg(F.max("_last").alias("_last"), F.sum("_amount").alias("_amount"))
+    per_order = orders.groupBy("customer_id", "sale_id").agg(F.min("_period").alias("_first"), *[
+        f(F.when(F.col("_period") <= i, F.col(c))).alias(f"{c}{i}") for i in range(len(snapshots)) for f, c in ((F.max, "_last"), (F.sum, "_amount"))])
+    merged = per_order.groupBy("customer_id").agg(F.array(*[F.struct(
+        F.lit(s).cast("date").alias("snapshot"), F.datediff(F.lit(s).cast("date"), F.max(f"_last{i}")).alias("recency"),
+        F.count_if(F.col("_first") <= i).alias("frequency"), F.sum(f"_amount{i}").cast("double").alias("monetary"),
+    ) for i, s in enumerate(snapshots)]).alias("_at"))
+    return merged.select(F.explode("_at").alias("_s"), "customer_id").where("_s.frequency > 0").select(
+        "_s.snapshot", "customer_id", "_s.recency", "_s.frequency", "_s.monetary")
+
+
+def segment_moves(labels: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """From which segment to which each customer moved between consecutive snapshots; null where there was no sale yet."""
+    pairs = F.create_map(*[F.lit(s).cast("date") for pair in zip(snapshots[1:], snapshots) for s in pair])
+    later = labels.withColumn("from_snapshot", F.element_at(pairs, F.col("snapshot"))).where("from_snapshot is not null")
+    before = labels.select("customer_id", F.col("snapshot").alias("from_snapshot"), F.col("segment_label").alias("from_label"))
+    return later.join(before, ["customer_id", "from_snapshot"], "left").select(
+        "customer_id", "from_snapshot", F.col("snapshot").alias("to_snapshot"), "from_label", F.col("segment_label").alias("to_label"))
+
+
 def standardize(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
     """Z-scores with the population standard deviation; a constant column becomes 0."""
     stats = df.agg(

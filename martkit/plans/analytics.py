@@ -7,10 +7,12 @@ fresh folder of the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators import approx, baskets, forecast, reports, segmentation
+from martkit.operators import approx, baskets, cleaning, forecast, reports, segmentation
 from martkit.sources.results import read_result_csv, write_result_csv
 from martkit.sources.warehouse import load_warehouse, new_run_dir, read_table
 
@@ -72,6 +74,24 @@ def segment_count_sweep(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, cost double")
 
 
+def customer_segment_migration(spark: SparkSession, location: str,
+                               snapshots: Sequence[str] = ("2024-01-01", "2025-01-01", "2026-01-01")) -> DataFrame:
+    """How customers move between segments from one snapshot to the next; the counts per move are saved too."""
+    run = new_run_dir(spark, "segment_migration")
+    wh = load_warehouse(spark, location)
+    segmentation.rfm_at(wh.fact_sales, wh.dim_customer, snapshots).write.parquet(f"{run}/rfm.parquet")
+    features = spark.read.parquet(f"{run}/rfm.parquet")
+    for snapshot in snapshots:
+        rfm = features.where(F.col("snapshot") == F.lit(snapshot).cast("date"))
+        segments = segmentation.kmeans_segments(segmentation.rfm_zscores(rfm))
+        labelled = segmentation.label_segments(rfm, segments).withColumn("snapshot", F.lit(snapshot).cast("date"))
+        labelled.write.mode("append").parquet(f"{run}/labels.parquet")
+    segmentation.segment_moves(spark.read.parquet(f"{run}/labels.parquet"), snapshots).write.parquet(f"{run}/moves.parquet")
+    moves = spark.read.parquet(f"{run}/moves.parquet")
+    moves.groupBy("from_snapshot", "to_snapshot", "from_label", "to_label").agg(F.count("*").alias("customers")).write.parquet(f"{run}/move_counts.parquet")
+    return moves
+
+
 # Market baskets
 
 def build_baskets(spark: SparkSession, location: str) -> DataFrame:
@@ -175,9 +195,13 @@ def forecast_components(spark: SparkSession, location: str) -> DataFrame:
     return forecast.forecast_components(series, models=models)
 
 
-def forecast_by_category(spark: SparkSession, location: str) -> DataFrame:
+SERIES_KEYS = ["region_name", "category"]
+
+
+def _category_series(spark: SparkSession, location: str, run: str) -> DataFrame:
+    """Monthly revenue per region and category, saved once."""
     wh = load_warehouse(spark, location)
-    keys = ["region_name", "category"]
+    keys = SERIES_KEYS
     per_key = forecast.monthly_series(wh.fact_sales, ("region_key", "product_key"))
     series = (
         per_key.join(wh.dim_region.select("region_key", "region_name"), "region_key")
@@ -185,9 +209,23 @@ def forecast_by_category(spark: SparkSession, location: str) -> DataFrame:
         .groupBy(*keys, "ds")
         .agg(F.sum("y").alias("y"))
     )
-    path = f"{new_run_dir(spark, 'forecast_by_category')}/series.parquet"
-    series.write.parquet(path)
-    return forecast.forecast(spark.read.parquet(path), keys)
+    series.write.parquet(f"{run}/series.parquet")
+    return spark.read.parquet(f"{run}/series.parquet")
+
+
+def forecast_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.forecast(_category_series(spark, location, new_run_dir(spark, "forecast_by_category")), SERIES_KEYS)
+
+
+def forecast_vs_actuals(spark: SparkSession, location: str) -> DataFrame:
+    """Save a model per region and category, then judge newly landed revenue by the saved models."""
+    run = new_run_dir(spark, "forecast_vs_actuals")
+    series = _category_series(spark, location, run)
+    forecast.fit_models(series, SERIES_KEYS).write.parquet(f"{run}/models.parquet")
+    landed = cleaning.clean_order_lines(read_table(spark, location, "order_extract"))
+    actuals = landed.groupBy(F.col("region").alias("region_name"), "category", F.trunc("order_date", "month").alias("ds")).agg(
+        F.sum("sales").cast("decimal(22,2)").alias("actual"))
+    return forecast.compare_actuals(actuals, spark.read.parquet(f"{run}/models.parquet"), SERIES_KEYS)
 
 
 def forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
