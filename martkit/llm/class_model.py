@@ -2,19 +2,24 @@
 
 A word's probability is that of its class after the class before, times its own
 share of its class. Words are assigned to classes by the exchange algorithm:
-each is moved to the class that makes the corpus likeliest, until none moves.
-Frequent words move one by one; all others move together with those of the same
-form, that is, with the same last letter and length.
-
-Counts cover the whole corpus and stay in tables. The driver handles the
-clustering, whose size is set by the constants below and not by the data. Tasks
-are sent the counts of the most frequent words; the rest are joined.
+each is moved to the class that makes the corpus likeliest.
+
+It starts on the driver with the most frequent words, which move one by one, and
+all others, which move together with those of the same form, that is, with the
+same last letter and length. Then every other word seen a few times leaves its
+form: Spark counts the classes beside each word over the whole corpus and moves
+the word to the class that suits these neighbours best. This is repeated with the
+new classes until few words move. The number of words with a class of their own
+therefore grows with the corpus.
+
+Counts cover the whole corpus and stay in tables. Tasks are sent the counts and
+classes of the most frequent words; the rest are joined and go by their form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,14 @@ from martkit.llm.words import HashTable, Words, hash_words, mix, runs
 
 #: Words that are clustered on their own, and forms of other words: 64 kinds of last byte in 4 lengths.
 FREQUENT, FORMS, CLASSES = 1024, 256, 64
-#: Words whose counts are sent to every task: 16 bytes each.
-SENT_WORDS = 1_000_000
+#: Words whose counts and classes are sent to every task: 17 bytes each.
+SENT_WORDS = 2_000_000
+#: Words seen this often are classed by their neighbours; the neighbours of rarer ones say too little.
+CLASSED_FROM = 3
+#: Words are moved until those that still move make up less than this share of all that may, or for so many rounds.
+SETTLED, ROUNDS = 0.05, 3
+#: Words whose neighbours are gathered at a time.
+BUCKET = 4096
 #: Counts that a task gathers before it passes them on.
 HELD = 2_000_000
 #: Stands for the end of a text, which is counted as a word.
@@ -182,22 +193,134 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 10) -> np.
     return label
 
 
+@dataclass(frozen=True)
+class Classes:
+    """The class of every word: its own if it has one, or else that of its form.
+
+    ``own`` goes with the sorted ``words`` and is -1 for those without. The last
+    of ``forms`` is the class of ends.
+    """
+
+    words: np.ndarray
+    own: np.ndarray
+    forms: np.ndarray
+
+    def finder(self) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A function that gives each word's class, and which words are among ``words``, at what place."""
+        table = HashTable(self.words if len(self.words) else np.zeros(1, np.uint64))
+
+        def find(words: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            label = self.forms[form]
+            at, key = table.find(words) if len(self.words) else (np.zeros(0, np.int64),) * 2
+            own = self.own[key]
+            label[at] = np.where(own >= 0, own, label[at])
+            return label, at, key
+
+        return find
+
+
+def count_class_pairs(texts: DataFrame, classes: Classes) -> np.ndarray:
+    """How often each class follows each other one in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, pairs = classes.finder(), np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for at, to in runs(batch.column(0)):
+                words, form, _ = _with_ends(hash_words(batch.column(0).slice(at, to - at)))
+                label = find(words, form)[0].astype(np.int64)
+                pairs += np.bincount(np.concatenate([[0], label[:-1]]) * CLASSES + label, minlength=CLASSES * CLASSES)
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], names=["pair", "n"])
+
+    summed = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(CLASSES * CLASSES)
+    pairs[summed["pair"].to_numpy()] = summed["n"].to_numpy()
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def _transitions(table: np.ndarray) -> np.ndarray:
+    """log10 P(class | class before), by absolute discounting: what is taken off the pairs seen is spread by how common classes are."""
+    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
+    row = table.sum(1, keepdims=True)
+    spare = np.where(row > 0, 0.5 * (table > 0).sum(1, keepdims=True) / np.maximum(row, 1), 1)
+    return np.log10(np.maximum(table - 0.5, 0) / np.maximum(row, 1) + spare * share)
+
+
+def best_classes(texts: DataFrame, classes: Classes, movable: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that suits the neighbours of each movable word best, given how often classes follow each other.
+
+    Tasks add up the classes before and after each word and pass them on in
+    buckets of words, so that a word's counts meet in one place, one bucket at a time.
+    """
+    sides = 2 * CLASSES
+    transition = _transitions(table)
+    gains = np.concatenate([transition, transition.T])  # of each class for a word, by the class before and the class after
+    emission = np.log10(np.maximum(table.sum(0), 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, held = classes.finder(), _Counter()
+
+        def result() -> pa.RecordBatch:
+            keys, n = held.take()
+            keys = keys.astype(np.int64)
+            bucket = keys // (BUCKET * sides)
+            first = np.flatnonzero(np.diff(bucket, prepend=-1))
+            bounds = pa.array(np.append(first, len(keys)).astype(np.int32))
+            return pa.RecordBatch.from_arrays([
+                pa.array(bucket[first].astype(np.int32)), pa.ListArray.from_arrays(bounds, pa.array((keys % (BUCKET * sides)).astype(np.int32))),
+                pa.ListArray.from_arrays(bounds, pa.array(n.astype(np.int32)))], names=["bucket", "keys", "n"])
+
+        for batch in batches:
+            for at, to in runs(batch.column(0)):
+                words, form, _ = _with_ends(hash_words(batch.column(0).slice(at, to - at)))
+                label, place, key = find(words, form)
+                place, key = place[movable[key]], key[movable[key]]
+                before, after = np.concatenate([[0], label[:-1]])[place], label[place + 1]  # an end follows every word
+                if held.add(np.concatenate([key * sides + before, key * sides + CLASSES + after])):
+                    yield result()
+        yield result()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(BUCKET * sides)
+
+        def result() -> pa.RecordBatch:
+            beside = counts.reshape(BUCKET, sides)
+            seen = np.flatnonzero(beside.any(1))
+            gain = beside[seen] @ gains - beside[seen, :CLASSES].sum(1, keepdims=True) * emission
+            gain[:, 0] = -np.inf  # kept for ends
+            return pa.RecordBatch.from_arrays([pa.array(current * BUCKET + seen), pa.array(gain.argmax(1).astype(np.int32))], names=["word", "class"])
+
+        for batch in batches:
+            for bucket, keys, n in zip(*batch.columns):
+                if bucket.as_py() != current:
+                    if current is not None:
+                        yield result()
+                    current, counts = bucket.as_py(), np.zeros(BUCKET * sides)
+                counts[keys.values.to_numpy()] += n.values.to_numpy()
+        if current is not None:
+            yield result()
+
+    beside = texts.mapInArrow(count, "bucket int, keys array<int>, n array<int>").repartition("bucket").sortWithinPartitions("bucket")
+    chosen = beside.mapInArrow(choose, "word long, class int").toArrow()
+    best = classes.own.copy()
+    best[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
+    return best
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """What tasks need to score texts, and the table of all word counts for the rest.
 
     ``transition`` is log10 P(class | class before). A seen word has log10
     P(word | class) = log10 n + ``seen``, and an unseen one ``unseen``; both
-    are given for each class. ``classes`` has the class of each unit.
+    are given for each class. ``word_counts`` go with the words of ``classes``.
     """
 
     counts: DataFrame
     tokens: int
     distinct: int
-    frequent: np.ndarray
-    words: np.ndarray
     word_counts: np.ndarray
-    classes: np.ndarray
+    classes: Classes
     transition: np.ndarray
     seen: np.ndarray
     unseen: np.ndarray
@@ -211,27 +334,35 @@ def fit(documents: DataFrame, text_col: str = "text") -> ClassModel:
     top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).select("word", "n").toArrow()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     frequent = np.sort(words[words != END][:FREQUENT])
-    frequent = np.pad(frequent, (0, FREQUENT - len(frequent)), constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
-    pairs = count_pairs(texts, frequent)
-    classes = exchange(pairs)
-
-    member = np.eye(CLASSES)[classes]
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    padded = np.pad(frequent, (0, FREQUENT - len(frequent)), constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
+    pairs = count_pairs(texts, padded)
+    units = exchange(pairs)
+    member = np.eye(CLASSES)[units]
     table = member.T @ pairs @ member
-    share = (table.sum(0) + 1) / (table.sum() + CLASSES)
-    # Absolute discounting: what is taken off the pairs seen is spread by how common the classes are.
-    row = table.sum(1, keepdims=True)
-    spare = np.where(row > 0, 0.5 * (table > 0).sum(1, keepdims=True) / np.maximum(row, 1), 1)
-    transition = np.log10(np.maximum(table - 0.5, 0) / np.maximum(row, 1) + spare * share)
+
+    own = np.full(len(words), -1, np.int8)
+    own[np.searchsorted(words, frequent)] = units[1 : 1 + len(frequent)]
+    own[words == END] = 0
+    classes = Classes(words, own, np.append(units[1 + FREQUENT :], 0).astype(np.int8))
+    movable = (own < 0) & (n >= CLASSED_FROM)
+    for _ in range(ROUNDS if movable.any() else 0):
+        best = best_classes(texts, classes, movable, table)
+        moved = n[best != classes.own].sum()
+        classes = replace(classes, own=best)
+        table = count_class_pairs(texts, classes)
+        if moved < SETTLED * n[movable].sum():
+            break
+
     # In each class, unseen words get the share of words seen once.
-    once = np.zeros(UNITS)
+    once = np.zeros(CLASSES)
     for form, k in counts.where("n = 1 and form >= 0").groupBy("form").count().collect():
-        once[1 + FREQUENT + form] = k
+        once[classes.forms[form]] += k
     total = table.sum(0)
-    unseen = (member.T @ once + 0.5) / (total + 1)
-    unseen = np.minimum(unseen, 0.99)
+    unseen = np.minimum((once + 0.5) / (total + 1), 0.99)
     seen = np.log10((1 - unseen) / np.maximum(total, 1))
-    order = np.argsort(words)
-    return ClassModel(counts, tokens, distinct, frequent, words[order], n[order], classes, transition, seen, np.log10(unseen))
+    return ClassModel(counts, tokens, distinct, n, classes, _transitions(table), seen, np.log10(unseen))
 
 
 PARTIAL = StructType([
@@ -240,17 +371,15 @@ PARTIAL = StructType([
 ])
 
 
-def _scorer(frequent, known, n, classes, transition, seen):
-    common, table = HashTable(frequent), HashTable(known if len(known) else np.zeros(1, np.uint64))
+def _scorer(classes: Classes, n: np.ndarray, transition: np.ndarray, seen: np.ndarray):
+    find = classes.finder()
     log_n, log_next = np.log10(np.maximum(n, 1)), np.log10(n + 1.0)
 
     def make(texts: pa.Array) -> list[pa.Array]:
         words, form, first = _with_ends(hash_words(texts))
-        unit = _units(words, form, common)
-        label = classes[unit]
+        label, at, key = find(words, form)
         score = transition[np.concatenate([[0], label[:-1]]), label]
         base, found = np.zeros(len(words)), np.zeros(len(words), bool)
-        at, key = table.find(words) if len(n) else (np.zeros(0, np.int64),) * 2
         found[at] = True
         base[at] = log_next[key]
         score[at] += log_n[key] + seen[label[at]]
@@ -273,7 +402,7 @@ def score(documents: DataFrame, model: ClassModel, text_col: str = "text") -> Da
     ``base_score`` that of a unigram model with one added to each count. Null and
     empty texts consist of their end. Each row gives one row, repeated ones too.
     """
-    sent = (model.frequent, model.words, model.word_counts, model.classes, model.transition, model.seen)
+    sent = (model.classes, model.word_counts, model.transition, model.seen)
     scored = persist(add_columns(documents, [text_col], PARTIAL, lambda: _scorer(*sent), drop=[text_col]).withColumn(
         "_row", F.monotonically_increasing_id()), "partial_scores")
     rare = scored.select("_row", F.explode(F.arrays_zip("_words", "_classes")).alias("w")).select(

@@ -286,3 +286,42 @@ def test_class_model_scores(spark, documents, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
     assert class_model.score(documents, class_model.fit(documents.limit(0))).count() == len(TEXTS)
+
+
+def test_words_move_to_the_class_their_neighbours_suit(spark, documents):
+    texts = documents.select("text")
+    model = class_model.fit(documents)
+    classes = model.classes
+    movable = model.word_counts >= 2
+    movable[np.searchsorted(classes.words, class_model.END)] = False
+    table = class_model.count_class_pairs(texts, classes)
+    best = class_model.best_classes(texts, classes, movable, table)
+
+    label = {int(w): int(c) for w, c in zip(classes.words, classes.own) if c >= 0}
+    hashed = [class_model.hash_words(pa.array([t], pa.string())).hashes.tolist() for t in TEXTS]
+    known = [[h for h in t] for t in hashed if all(h in label for h in t)]
+    assert len(known) == len(TEXTS)  # so few words that each has its own class
+    pairs, beside = np.zeros_like(table), {}
+    for text in hashed:
+        row = [0, *(label[h] for h in text), 0]
+        for a, b in zip(row, row[1:]):
+            pairs[a, b] += 1
+        for i, h in enumerate(text):
+            beside.setdefault(h, []).append((row[i], row[i + 2]))
+    assert (pairs == table).all()
+    follows = class_model._transitions(table)
+    for i in np.flatnonzero(movable):
+        gain = sum(follows[a] + follows[:, b] - np.log10(np.maximum(table.sum(0), 1)) for a, b in beside[int(classes.words[i])])
+        assert best[i] > 0 and gain[best[i]] == pytest.approx(gain[1:].max())
+    assert (best[~movable] == classes.own[~movable]).all()
+
+
+def test_rarer_words_get_classes_of_their_own(spark):
+    rng = np.random.default_rng(3)
+    sides = [f"a{i}x" for i in range(10, 40)], [f"b{i}x" for i in range(10, 40)]  # equal forms, two roles
+    texts = [" ".join(f"the {rng.choice(sides[0])} of {rng.choice(sides[1])}" for _ in range(40)) for _ in range(30)]
+    common = " ".join(f"w{i}" for i in range(class_model.FREQUENT))
+    model = class_model.fit(spark.createDataFrame([(t,) for t in texts + [common] * 80], "text string"))
+    own = dict(zip(model.classes.words.tolist(), model.classes.own.tolist()))
+    a, b = ({own[int(h)] for h in class_model.hash_words(pa.array([" ".join(s)])).hashes} for s in sides)
+    assert not a & b and -1 not in a | b
