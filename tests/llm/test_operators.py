@@ -316,12 +316,17 @@ def test_words_move_to_the_class_their_neighbours_suit(spark, documents):
     assert (best[~movable] == classes.own[~movable]).all()
 
 
-def test_rarer_words_get_classes_of_their_own(spark):
+def test_rarer_words_join_the_frequent_words_of_their_role(spark):
     rng = np.random.default_rng(3)
-    sides = [f"a{i}x" for i in range(10, 40)], [f"b{i}x" for i in range(10, 40)]  # equal forms, two roles
-    texts = [" ".join(f"the {rng.choice(sides[0])} of {rng.choice(sides[1])}" for _ in range(40)) for _ in range(30)]
-    common = " ".join(f"w{i}" for i in range(class_model.FREQUENT))
-    model = class_model.fit(spark.createDataFrame([(t,) for t in texts + [common] * 80], "text string"))
+
+    def words(letter):  # 520 frequent words and 30 rare ones, all of one form
+        return [f"{letter}{i}x" for i in range(100, 650)]
+
+    def draw(letter):
+        return np.array(words(letter))[np.where(rng.random(30_000) < 0.01, rng.integers(520, 550, 30_000), rng.integers(0, 520, 30_000))]
+
+    phrases = [f"in the {a} of {b}" for a, b in zip(draw("a"), draw("b"))]
+    model = class_model.fit(spark.createDataFrame([(" ".join(phrases[i : i + 100]),) for i in range(0, 30_000, 100)], "text string"))
     own = dict(zip(model.classes.words.tolist(), model.classes.own.tolist()))
-    a, b = ({own[int(h)] for h in class_model.hash_words(pa.array([" ".join(s)])).hashes} for s in sides)
+    a, b = ({own[int(h)] for h in class_model.hash_words(pa.array([" ".join(words(x)[520:])])).hashes} for x in "ab")
     assert not a & b and -1 not in a | b
