@@ -17,9 +17,9 @@ on the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,19 +37,27 @@ PATTERNS = {
 }
 #: A character that a text with such a span must have: a fast test that spares most texts the pattern.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Loose kinds: keys of 20 or more letters and digits, and numbers grouped like phone numbers without a country code.
+#: Words that announce secrets or numbers, in the languages covered.
+SECRET_WORDS = ("token", "key", "apikey", "api_key", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential",
+                "passwort", "kennwort", "contraseña", "clave", "schlüssel", "clé", "motdepasse", "mot de passe")
+NUMBER_WORDS = ("phone", "tel", "call", "fax", "mobile", "handy", "telefon", "telefono", "teléfono", "téléphone", "iban", "konto", "account")
+GAZETTEER = (*SECRET_WORDS, *NUMBER_WORDS)
+#: Loose kinds: keys of 20 or more letters and digits; shorter values that are said to be a secret; account numbers that
+#: begin with a country and check digits; and digits in groups, such as phone numbers without a country code.
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
-    "number": r"(?<![0-9+.-])(?:\([0-9]{3}\)|[0-9]{3})[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
+    "password": rf"(?iu)(?<!\p{{L}})(?:{'|'.join(SECRET_WORDS)})[\"']?\s{{0,3}}(?:[:=]|is\s|ist\s|es\s|est\s)\s{{0,3}}[\"']?"
+                r"(?![A-Za-z0-9_-]{20})[^\s\"'<>,;()=:]{4,64}+",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "number": r"(?<![0-9+.-])(?:\([0-9]{3}\)|[0-9]{3})[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])"
+              r"|(?<![\p{L}0-9+.,/-])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,8}){1,5}+(?![\p{L}0-9-]|[.,/][0-9])",
 }
+#: A match of these kinds begins with the words that announce the value, which is the rest.
+ANNOUNCED = {"password": r"[^\s\"'<>,;()=:]+$"}
 KINDS = (*PATTERNS, *CANDIDATES)
-#: Words that announce personal data or secrets, in the languages covered.
-GAZETTEER = ("token", "key", "apikey", "api_key", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential",
-             "phone", "tel", "call", "fax", "mobile", "handy", "telefon", "telefono", "teléfono", "téléphone", "passwort",
-             "kennwort", "contraseña", "clave", "schlüssel", "clé", "motdepasse")
 CONTEXT = 24
 VOTES = ("form", "gazetteer", "context", "mixture")
-FEATURES = ("kind", "assigned", "quoted", "announced", "digits", "long")
+FEATURES = ("kind", "shape", "assigned", "quoted", "announced", "digits", "long")
 
 
 def _valid(kind: str, text: Column) -> Column:
@@ -64,27 +72,55 @@ def _valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
-def locate(text: Column, pattern: str) -> Column:
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of the numbers up to each place, starting from 0; sums, for example.
+
+    Arrays can only grow by copying, so the numbers are taken in blocks of about
+    the square root of their count, which keeps long arrays fast.
+    """
+    none = F.array().cast("array<int>")
+
+    def scan(numbers: Column, start: Column) -> Column:
+        first = F.struct(start.alias("at"), none.alias("all"))
+        return F.aggregate(numbers, first, lambda acc, v: let(combine(acc["at"], v), lambda at: F.struct(
+            at.alias("at"), F.concat(acc["all"], F.array(at)).alias("all"))), lambda acc: acc["all"])
+
+    def blocks(v: Column) -> Column:
+        parts = _blocks(v)
+        totals = F.transform(parts, lambda b: F.aggregate(b, F.lit(0), combine))
+        return let(F.struct(parts.alias("parts"), F.concat(F.array(F.lit(0)), scan(totals, F.lit(0))).alias("before")), lambda x: F.flatten(
+            F.transform(x["parts"], lambda b, i: scan(b, x["before"][i]))))
+
+    return let(values, lambda v: F.when(F.size(v) > 0, blocks(v)).otherwise(none))
+
+
+def _blocks(values: Column) -> Column:
+    """A non-empty array cut into about as many parts as each part has elements."""
+    width = F.ceil(F.sqrt(F.size(values))).cast("int")
+    return let(width, lambda w: F.transform(F.sequence(F.lit(1), F.size(values), w), lambda i: F.slice(values, i, w)))
+
+
+def locate(text: Column, pattern: str, context: int = 0) -> Column:
     """All matches from left to right as structs of begin, end (in characters, exclusive) and text.
 
-    The text between the matches gives their positions.
+    The text between the matches gives their positions. With ``context``, the
+    structs also have up to so many characters ``before``, back to the match
+    before, and the one character ``after``.
     """
     found = F.struct(F.split(text, pattern).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"))
-    empty = F.array().cast("array<struct<begin:int,end:int,text:string>>")
+    beside = ",before:string,after:string" if context else ""
 
     def positions(x: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+        sizes = F.transform(x["m"], lambda m, i: F.length(x["between"][i]) + F.length(m))
 
-        def step(acc: Column, i: Column) -> Column:
-            match = x["m"][i]
-            begin = acc["at"] + F.length(x["between"][i])
-            end = begin + F.length(match)
-            span = F.struct(begin.alias("begin"), end.alias("end"), match.alias("text"))
-            return let(span, lambda s: F.struct(s["end"].alias("at"), F.concat(acc["spans"], F.array(s)).alias("spans")))
+        def span(m: Column, i: Column, ends: Column) -> Column:
+            sides = [F.right(x["between"][i], F.lit(context)).alias("before"), F.left(x["between"][i + 1], F.lit(1)).alias("after")]
+            return F.struct((ends[i] - F.length(m)).alias("begin"), ends[i].alias("end"), m.alias("text"), *(sides if context else []))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(x["m"]) - 1), start, step, lambda a: a["spans"])
+        return let(_running(sizes, lambda a, b: a + b), lambda ends: F.transform(x["m"], lambda m, i: span(m, i, ends)))
 
-    return let(found, lambda x: F.when(F.size(x["m"]) > 0, positions(x)).otherwise(empty))
+    return let(found, lambda x: F.when(F.size(x["m"]) > 0, positions(x)).otherwise(
+        F.array().cast(f"array<struct<begin:int,end:int,text:string{beside}>>")))
 
 
 def strict_spans(text: Column) -> Column:
@@ -99,35 +135,58 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _describe(text: Column, kind: str, span: Column) -> Column:
+def _check_digits_fit(account: Column) -> Column:
+    """Whether an account number leaves 1 when divided by 97, with its first four characters at the end and letters as 10 to 35."""
+    plain = F.regexp_replace(account, r"\x20", "")
+    codes = F.transform(F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), ""), lambda c: F.ascii(c))
+    return F.aggregate(codes, F.lit(0), lambda rest, c: F.when(c >= 65, rest * 100 + c - 55).when(c >= 48, rest * 10 + c - 48).otherwise(rest) % 97) == 1
+
+
+def _form(kind: str, value: Column, mixed: Column) -> Column:
+    if kind == "secret":
+        hexadecimal = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+        return F.when(hexadecimal & mixed, 1).when(~value.rlike("[0-9]"), 0).otherwise(-1)
+    if kind == "password":
+        return F.when(mixed, 1).when(value.rlike(r"^\p{L}+[.!?]?$"), 0).otherwise(-1)
+    if kind == "account":
+        return F.when(_check_digits_fit(value), 1).otherwise(0)
+    date = r"^(?:(?:19|20)[0-9]{2}[\x20./-][0-9]{2}[\x20./-][0-9]{2}|[0-9]{2}[\x20./-][0-9]{2}[\x20./-](?:19|20)?[0-9]{2})$"
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return F.when(value.rlike(r"^(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{3}[.-][0-9]{4}$"), 1).when(
+        value.rlike(date) | ~digits.between(7, 15), 0).otherwise(-1)
+
+
+def _describe(kind: str, span: Column) -> Column:
     """A candidate with its labelers' votes (1 personal, 0 not, -1 no opinion) and the classifier's features."""
-    width = F.least(F.lit(CONTEXT), span["begin"])
-    before = F.lower(F.substring(text, span["begin"] - width + 1, width))
-    after = F.substring(text, span["end"] + 1, 1)
-
-    def votes(b: Column) -> Column:
-        value = span["text"]
-        announced = b.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(GAZETTEER)})[\s:=\"'(]*$")
-        assigned, quoted = b.rlike(r"[:=]\s*[\"']?$"), b.rlike(r"[\"']$") & after.isin('"', "'")
+    value, before = span["text"], F.lower(span["before"])
+    if kind in ANNOUNCED:
+        value = F.regexp_extract(span["text"], ANNOUNCED[kind], 0)
+        before = F.lower(F.left(span["text"], F.length(span["text"]) - F.length(value)))
+
+    def votes(x: Column) -> Column:
+        b, value = x["before"], x["value"]
+        announced = b.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(GAZETTEER)})[\"']?(?:\s+(?:is|ist|es|est))?[\s.:=\"'(]*$")
+        assigned, quoted = b.rlike(r"[:=]\s*[\"']?$"), b.rlike(r"[\"']$") & span["after"].isin('"', "'")
         digits = F.length(F.regexp_replace(value, "[^0-9]", "")) * 4 >= F.length(value)
         mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-        hexadecimal = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
-        form = F.when(hexadecimal & mixed, 1).when(~value.rlike("[0-9]"), 0).otherwise(-1) if kind == "secret" else F.lit(1)
+        # Numbers are seldom assigned or quoted, so only those that nothing announces lack their context.
+        plain = F.when(announced, -1).otherwise(0) if kind in ("number", "account") else F.lit(0)
+        form = _form(kind, value, mixed).cast("int")
         return F.struct(
-            F.lit(kind).alias("kind"), span["begin"].alias("begin"), span["end"].alias("end"),
-            form.cast("int").alias("form"), F.when(announced, 1).otherwise(-1).alias("gazetteer"),
-            F.when(assigned | quoted, 1).otherwise(0).alias("context"),
-            (F.when(mixed & digits, 1).otherwise(0) if kind == "secret" else F.lit(-1)).alias("mixture"),
+            F.lit(kind).alias("kind"), (span["end"] - F.length(value)).alias("begin"), span["end"].alias("end"),
+            form.alias("form"), F.when(announced, 1).otherwise(-1).alias("gazetteer"),
+            F.when(assigned | quoted, 1).otherwise(plain).alias("context"),
+            (F.when(mixed & digits, 1).otherwise(0) if kind == "secret" else F.lit(-1)).alias("mixture"), form.alias("shape"),
             assigned.alias("assigned"), quoted.alias("quoted"), announced.alias("announced"), digits.alias("digits"),
             (F.length(value) >= 32).alias("long"))
 
-    return let(before, votes)
+    return let(F.struct(before.alias("before"), value.alias("value")), votes)
 
 
 def candidate_spans(text: Column) -> Column:
     """Loose candidates with votes and features."""
     return F.concat(*[
-        F.transform(locate(text, pattern), lambda s: _describe(text, kind, s)) for kind, pattern in CANDIDATES.items()])
+        F.transform(locate(text, pattern, CONTEXT), partial(_describe, kind)) for kind, pattern in CANDIDATES.items()])
 
 
 def add_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -212,18 +271,28 @@ def keep_spans(found: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans are replaced as one."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["begin"].alias("b"), s["end"].alias("e"), s["kind"].alias("k"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with each span replaced by its kind in brackets; overlapping spans are replaced as one,
+    named for the first, or the longest of those.
+
+    Spans are taken in blocks, each with its own part of the text, so that no
+    span is looked up from the beginning of a long text.
+    """
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["begin"].alias("b"), (-s["end"]).alias("back"), s["kind"].alias("k"))))
+    reached = _running(F.transform(ordered, lambda s: -s["back"]), lambda a, b: F.greatest(a, b))
+
+    def block(steps: Column) -> Column:
+        begin = steps[0]["from"]
+        part = F.substring(text, begin + 1, F.element_at(steps, -1)["b"] - begin)
+        return let(part, lambda t: F.array_join(F.transform(steps, lambda s: F.when(s["b"] < s["from"], "").otherwise(F.concat(
+            F.substring(t, s["from"] - begin + 1, s["b"] - s["from"]), F.lit("["), F.upper(s["k"]), F.lit("]")))), ""))
 
-    def step(acc: Column, s: Column) -> Column:
-        part = F.concat(F.substring(text, acc["at"] + 1, s["b"] - acc["at"]), F.lit("["), F.upper(s["k"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["e"]).alias("at"),
-                        F.when(s["b"] < acc["at"], acc["parts"]).otherwise(F.concat(acc["parts"], F.array(part))).alias("parts"))
+    def joined(x: Column) -> Column:
+        steps = F.transform(x["spans"], lambda s, i: F.struct(
+            F.when(i == 0, 0).otherwise(x["reached"][F.greatest(i - 1, F.lit(0))]).alias("from"), s["b"].alias("b"), s["k"].alias("k")))
+        return F.concat(F.array_join(F.transform(let(steps, _blocks), block), ""),
+                        F.substring(text, F.element_at(x["reached"], -1) + 1, F.length(text)))
 
-    joined = F.aggregate(ordered, start, step, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.struct(ordered.alias("spans"), reached.alias("reached")), joined)).otherwise(text)
 
 
 def redact_documents(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -245,4 +314,5 @@ def span_report(documents: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
 
     counts = [F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
-    return judged.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("pii_spans").alias("spans"))
+    return judged.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("pii_spans").alias("spans"),
+                         F.size("pii_spans").cast("long").alias("n_spans"))

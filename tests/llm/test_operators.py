@@ -330,3 +330,41 @@ def test_rarer_words_join_the_frequent_words_of_their_role(spark):
     own = dict(zip(model.classes.words.tolist(), model.classes.own.tolist()))
     a, b = ({own[int(h)] for h in class_model.hash_words(pa.array([" ".join(words(x)[520:])])).hashes} for x in "ab")
     assert not a & b and -1 not in a | b
+
+
+def _strict_spans(text):
+    """The strict kinds as a plain search finds them."""
+    def luhn(d):
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_strict_spans_equal_a_plain_search(spark):
+    rng = np.random.default_rng(5)  # made-up text of pieces that nearly form addresses and numbers
+    pieces = ["a", "b.c", "@", "@x.org", ".", "-", " ", "+1 ", "+", "(", "12", "255", "256", "4111 1111", "1111 1111", "1.2.3.4", "7", "é", "😀", "_", "\n"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 60))) for _ in range(1500)]
+    found = personal_data.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    strict = {r.doc_id: [s for s in r.spans.split(",") if s.split(":")[0] in personal_data.PATTERNS] for r in found}
+    assert strict == {i: _strict_spans(t) for i, t in enumerate(texts)}
+
+
+def test_announced_values_are_redacted(spark):
+    # Secrets and numbers are made up.
+    texts = {"password = hunter2": "password = [PASSWORD]", "Telefon 030 1234567": "Telefon [NUMBER]", "call 425.555.9684": "call [NUMBER]",
+             "IBAN DE89 3704 0044 0532 0130 00, thanks": "IBAN [ACCOUNT], thanks", "on 2020-01-15 and 12 500 more": None,
+             "The key is simple: read.": None, "write to a@b.org (1.2.3.4@c.org)": "write to [EMAIL] ([EMAIL])", "": None}
+    done = personal_data.redact_documents(spark.createDataFrame([(t, t) for t in texts] + [(None, None)], "was string, text string")).collect()
+    assert {r.was: r.text for r in done} == {t: e if e is not None else t for t, e in texts.items()} | {None: None}
+
+
+def test_long_lists_of_addresses(spark):
+    text = " ".join(f"user{i}@mail.example.org" for i in range(40_000))
+    done = personal_data.redact_documents(spark.createDataFrame([(text,)], "text string")).first()
+    assert done.text == " ".join(["[EMAIL]"] * 40_000)
