@@ -33,7 +33,7 @@ from martkit.llm.words import HashTable, Words, hash_words, mix, runs
 #: Words that are clustered on their own, and forms of other words: 64 kinds of last byte in 4 lengths.
 FREQUENT, FORMS, CLASSES = 1024, 256, 64
 #: Words whose counts and classes are sent to every task: 17 bytes each.
-SENT_WORDS = 2_000_000
+SENT_WORDS = 1_000_000
 #: Words seen this often are classed by their neighbours; the neighbours of rarer ones say too little.
 CLASSED_FROM = 3
 #: Words are moved until those that still move make up less than this share of all that may, or for so many rounds.
@@ -210,7 +210,7 @@ class Classes:
         table = HashTable(self.words if len(self.words) else np.zeros(1, np.uint64))
 
         def find(words: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            label = self.forms[form]
+            label = self.forms[form].astype(np.int64)
             at, key = table.find(words) if len(self.words) else (np.zeros(0, np.int64),) * 2
             own = self.own[key]
             label[at] = np.where(own >= 0, own, label[at])
@@ -227,7 +227,7 @@ def count_class_pairs(texts: DataFrame, classes: Classes) -> np.ndarray:
         for batch in batches:
             for at, to in runs(batch.column(0)):
                 words, form, _ = _with_ends(hash_words(batch.column(0).slice(at, to - at)))
-                label = find(words, form)[0].astype(np.int64)
+                label = find(words, form)[0]
                 pairs += np.bincount(np.concatenate([[0], label[:-1]]) * CLASSES + label, minlength=CLASSES * CLASSES)
         found = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], names=["pair", "n"])
@@ -246,39 +246,59 @@ def _transitions(table: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(table - 0.5, 0) / np.maximum(row, 1) + spare * share)
 
 
-def best_classes(texts: DataFrame, classes: Classes, movable: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The class that suits the neighbours of each movable word best, given how often classes follow each other.
+def count_beside(texts: DataFrame, classes: Classes, movable: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Count the classes before and after each movable word, and how often each class follows each other one.
 
-    Tasks add up the classes before and after each word and pass them on in
-    buckets of words, so that a word's counts meet in one place, one bucket at a time.
+    The first result is a written table with buckets of words. Its sorted ``keys``
+    name a word and a class beside it, each as the distance from the key before.
     """
     sides = 2 * CLASSES
-    transition = _transitions(table)
-    gains = np.concatenate([transition, transition.T])  # of each class for a word, by the class before and the class after
-    emission = np.log10(np.maximum(table.sum(0), 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, held = classes.finder(), _Counter()
+        find, held, pairs = classes.finder(), _Counter(), np.zeros(CLASSES * CLASSES, np.int64)
+
+        def rows(buckets: np.ndarray, first: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            bounds = pa.array(np.append(first, len(keys)).astype(np.int32))
+            return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.ListArray.from_arrays(bounds, pa.array(keys.astype(np.int32))),
+                                               pa.ListArray.from_arrays(bounds, pa.array(n.astype(np.int32)))], names=["bucket", "keys", "n"])
 
         def result() -> pa.RecordBatch:
             keys, n = held.take()
-            keys = keys.astype(np.int64)
-            bucket = keys // (BUCKET * sides)
+            bucket, keys = np.divmod(keys.astype(np.int64), BUCKET * sides)
             first = np.flatnonzero(np.diff(bucket, prepend=-1))
-            bounds = pa.array(np.append(first, len(keys)).astype(np.int32))
-            return pa.RecordBatch.from_arrays([
-                pa.array(bucket[first].astype(np.int32)), pa.ListArray.from_arrays(bounds, pa.array((keys % (BUCKET * sides)).astype(np.int32))),
-                pa.ListArray.from_arrays(bounds, pa.array(n.astype(np.int32)))], names=["bucket", "keys", "n"])
+            steps = np.diff(keys, prepend=0)
+            steps[first] = keys[first]
+            return rows(bucket[first], first, steps, n)
 
         for batch in batches:
             for at, to in runs(batch.column(0)):
                 words, form, _ = _with_ends(hash_words(batch.column(0).slice(at, to - at)))
                 label, place, key = find(words, form)
+                pairs += np.bincount(np.concatenate([[0], label[:-1]]) * CLASSES + label, minlength=CLASSES * CLASSES)
                 place, key = place[movable[key]], key[movable[key]]
                 before, after = np.concatenate([[0], label[:-1]])[place], label[place + 1]  # an end follows every word
                 if held.add(np.concatenate([key * sides + before, key * sides + CLASSES + after])):
                     yield result()
         yield result()
+        found = np.flatnonzero(pairs)
+        yield rows(np.array([-1]), np.array([0]), found, pairs[found])
+
+    beside = persist(texts.mapInArrow(count, "bucket int, keys array<int>, n array<int>"), "neighbours")
+    counted = beside.where("bucket = -1").select(F.explode(F.arrays_zip("keys", "n")).alias("p")).groupBy("p.keys").agg(F.sum("p.n").alias("n")).toArrow()
+    table = np.zeros(CLASSES * CLASSES)
+    table[counted["keys"].to_numpy()] = counted["n"].to_numpy()
+    return beside.where("bucket >= 0"), table.reshape(CLASSES, CLASSES)
+
+
+def best_classes(beside: DataFrame, classes: Classes, table: np.ndarray) -> np.ndarray:
+    """The class that suits the neighbours of each counted word best, given how often classes follow each other.
+
+    A word's counts meet in one task, which holds one bucket of words at a time.
+    """
+    sides = 2 * CLASSES
+    transition = _transitions(table)
+    gains = np.concatenate([transition, transition.T])  # of each class for a word, by the class before and the class after
+    emission = np.log10(np.maximum(table.sum(0), 1))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = None, np.zeros(BUCKET * sides)
@@ -296,12 +316,11 @@ def best_classes(texts: DataFrame, classes: Classes, movable: np.ndarray, table:
                     if current is not None:
                         yield result()
                     current, counts = bucket.as_py(), np.zeros(BUCKET * sides)
-                counts[keys.values.to_numpy()] += n.values.to_numpy()
+                counts[np.cumsum(keys.values.to_numpy())] += n.values.to_numpy()
         if current is not None:
             yield result()
 
-    beside = texts.mapInArrow(count, "bucket int, keys array<int>, n array<int>").repartition("bucket").sortWithinPartitions("bucket")
-    chosen = beside.mapInArrow(choose, "word long, class int").toArrow()
+    chosen = beside.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(choose, "word long, class int").toArrow()
     best = classes.own.copy()
     best[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
     return best
@@ -337,23 +356,20 @@ def fit(documents: DataFrame, text_col: str = "text") -> ClassModel:
     order = np.argsort(words)
     words, n = words[order], n[order]
     padded = np.pad(frequent, (0, FREQUENT - len(frequent)), constant_values=np.uint64(0xFFFFFFFFFFFFFFFF))
-    pairs = count_pairs(texts, padded)
-    units = exchange(pairs)
-    member = np.eye(CLASSES)[units]
-    table = member.T @ pairs @ member
-
+    units = exchange(count_pairs(texts, padded))
     own = np.full(len(words), -1, np.int8)
     own[np.searchsorted(words, frequent)] = units[1 : 1 + len(frequent)]
     own[words == END] = 0
     classes = Classes(words, own, np.append(units[1 + FREQUENT :], 0).astype(np.int8))
     movable = (own < 0) & (n >= CLASSED_FROM)
     for _ in range(ROUNDS if movable.any() else 0):
-        best = best_classes(texts, classes, movable, table)
+        beside, pairs = count_beside(texts, classes, movable)
+        best = best_classes(beside, classes, pairs)
         moved = n[best != classes.own].sum()
         classes = replace(classes, own=best)
-        table = count_class_pairs(texts, classes)
         if moved < SETTLED * n[movable].sum():
             break
+    table = count_class_pairs(texts, classes)
 
     # In each class, unseen words get the share of words seen once.
     once = np.zeros(CLASSES)

@@ -172,18 +172,24 @@ class HashTable:
     def __init__(self, keys: np.ndarray):
         self.keys = keys
         self.shift = np.uint64(64 - self.BITS)
-        self.seen = np.zeros(1 << self.BITS, bool)
-        self.seen[keys >> self.shift] = True
+        slots = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << self.BITS)
+        self.first = np.concatenate([[0], np.cumsum(slots)]).astype(np.int32)  # where the keys with the same leading bits begin
+
+    def __reduce__(self):
+        return HashTable, (self.keys,)  # only the keys are sent to tasks
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the known hashes, and the number of the key that each one equals."""
-        at = np.flatnonzero(self.seen[hashes >> self.shift])
-        if not len(at):
-            return at, at
-        key = np.searchsorted(self.keys, hashes[at])
-        key[key == len(self.keys)] = 0
-        same = self.keys[key] == hashes[at]
-        return at[same], key[same]
+        slot = (hashes >> self.shift).astype(np.int64)
+        key, end = self.first[slot], self.first[slot + 1]
+        at = np.flatnonzero(key < end)
+        key, last, wanted = key[at], end[at] - 1, hashes[at]
+        ahead = np.flatnonzero((key < last) & (self.keys[key] < wanted))
+        while len(ahead):
+            key[ahead] += 1
+            ahead = ahead[(key[ahead] < last[ahead]) & (self.keys[key[ahead]] < wanted[ahead])]
+        same = self.keys[key] == wanted
+        return at[same], key[same].astype(np.int64)
 
 
 def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:

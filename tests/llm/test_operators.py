@@ -294,24 +294,25 @@ def test_words_move_to_the_class_their_neighbours_suit(spark, documents):
     classes = model.classes
     movable = model.word_counts >= 2
     movable[np.searchsorted(classes.words, class_model.END)] = False
-    table = class_model.count_class_pairs(texts, classes)
-    best = class_model.best_classes(texts, classes, movable, table)
+    beside, table = class_model.count_beside(texts, classes, movable)
+    best = class_model.best_classes(beside, classes, table)
+    assert (class_model.count_class_pairs(texts, classes) == table).all()
 
     label = {int(w): int(c) for w, c in zip(classes.words, classes.own) if c >= 0}
     hashed = [class_model.hash_words(pa.array([t], pa.string())).hashes.tolist() for t in TEXTS]
     known = [[h for h in t] for t in hashed if all(h in label for h in t)]
     assert len(known) == len(TEXTS)  # so few words that each has its own class
-    pairs, beside = np.zeros_like(table), {}
+    pairs, neighbours = np.zeros_like(table), {}
     for text in hashed:
         row = [0, *(label[h] for h in text), 0]
         for a, b in zip(row, row[1:]):
             pairs[a, b] += 1
         for i, h in enumerate(text):
-            beside.setdefault(h, []).append((row[i], row[i + 2]))
+            neighbours.setdefault(h, []).append((row[i], row[i + 2]))
     assert (pairs == table).all()
     follows = class_model._transitions(table)
     for i in np.flatnonzero(movable):
-        gain = sum(follows[a] + follows[:, b] - np.log10(np.maximum(table.sum(0), 1)) for a, b in beside[int(classes.words[i])])
+        gain = sum(follows[a] + follows[:, b] - np.log10(np.maximum(table.sum(0), 1)) for a, b in neighbours[int(classes.words[i])])
         assert best[i] > 0 and gain[best[i]] == pytest.approx(gain[1:].max())
     assert (best[~movable] == classes.own[~movable]).all()
 
