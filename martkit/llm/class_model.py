@@ -38,8 +38,8 @@ SENT_WORDS = 1_000_000
 CLASSED_FROM = 3
 #: Words are moved until those that still move make up less than this share of all that may, or for so many rounds.
 SETTLED, ROUNDS = 0.05, 3
-#: Words whose neighbours are gathered at a time.
-BUCKET = 4096
+#: Words whose neighbours are gathered at a time; few, since writers and workers hold thousands of rows at once.
+BUCKET = 32
 #: Counts that a task gathers before it passes them on.
 HELD = 2_000_000
 #: Stands for the end of a text, which is counted as a word.
@@ -301,24 +301,32 @@ def best_classes(beside: DataFrame, classes: Classes, table: np.ndarray) -> np.n
     emission = np.log10(np.maximum(table.sum(0), 1))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts = None, np.zeros(BUCKET * sides)
+        current, counts, done = -1, np.zeros(BUCKET * sides), []
 
-        def result() -> pa.RecordBatch:
+        def decide() -> None:
             beside = counts.reshape(BUCKET, sides)
             seen = np.flatnonzero(beside.any(1))
             gain = beside[seen] @ gains - beside[seen, :CLASSES].sum(1, keepdims=True) * emission
             gain[:, 0] = -np.inf  # kept for ends
-            return pa.RecordBatch.from_arrays([pa.array(current * BUCKET + seen), pa.array(gain.argmax(1).astype(np.int32))], names=["word", "class"])
+            done.append((current * BUCKET + seen, gain.argmax(1)))
+
+        def result() -> pa.RecordBatch:
+            words, best = (np.concatenate(x) for x in zip(*done))
+            done.clear()
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(best.astype(np.int32))], names=["word", "class"])
 
         for batch in batches:
-            for bucket, keys, n in zip(*batch.columns):
-                if bucket.as_py() != current:
-                    if current is not None:
-                        yield result()
-                    current, counts = bucket.as_py(), np.zeros(BUCKET * sides)
-                counts[np.cumsum(keys.values.to_numpy())] += n.values.to_numpy()
-        if current is not None:
-            yield result()
+            buckets, keys, n = batch.columns
+            bounds, keys, n = keys.offsets.to_numpy(), keys.values.to_numpy(), n.values.to_numpy()
+            for bucket, a, b in zip(buckets.to_pylist(), bounds, bounds[1:]):
+                if bucket != current:
+                    decide()
+                    current, counts = bucket, np.zeros(BUCKET * sides)
+                counts[np.cumsum(keys[a:b])] += n[a:b]
+            if done:
+                yield result()
+        decide()
+        yield result()
 
     chosen = beside.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(choose, "word long, class int").toArrow()
     best = classes.own.copy()
