@@ -190,7 +190,8 @@ def build_manifest(rows: DataFrame, leaf: str, group: str, order: Sequence[str],
     which ``fold`` turns back into the root. An empty table has no tree and gives no rows.
     """
     columns = {"_group": F.col(group), "leaf": F.col(leaf)} | {f"_order{i}": F.col(c) for i, c in enumerate(order)} | {f"_kept{i}": F.col(c) for i, c in enumerate(keep)}
-    named = rows.select(*[c.alias(name) for name, c in columns.items()])
+    # written first, since numbering goes over its rows twice and their hashes are costly
+    named = persist(rows.select(*[c.alias(name) for name, c in columns.items()]), "merkle-rows")
     numbered = number_rows(named, ["_group", *[f"_order{i}" for i in range(len(order))], "leaf"], "_number")
     groups = number_rows(numbered.groupBy("_group").agg(F.min("_number").alias("_first"), F.count("*").alias("size")), ["_group"], "tree", start=-1)
     groups = persist(groups, "merkle-groups").withColumnRenamed("_group", "_name")
@@ -230,8 +231,10 @@ def manifest_report(documents: DataFrame, height: int = HEIGHT) -> DataFrame:
     Every second document, told by a checksum of its id, is checked as it would be without them.
     """
     fields = ["doc_id", "source", "lang", "n_chars"]
-    damaged = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    is_damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    damaged = hash_row([*map(F.col, fields), F.replace("text", F.lit("\n"), F.lit(""))])
     hashed = documents.select("doc_id", "source", hash_row([*map(F.col, fields), F.col("text")]).alias("leaf"),
-                              hash_row([*map(F.col, fields), damaged]).alias("claimed"))
-    proven = build_manifest(hashed, "leaf", "source", ["doc_id"], keep=["doc_id", "claimed"], height=height)
-    return check_proofs(proven, "claimed").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+                              F.when(is_damaged, damaged).alias("damaged"))
+    proven = build_manifest(hashed, "leaf", "source", ["doc_id"], keep=["doc_id", "damaged"], height=height)
+    claimed = proven.withColumn("claimed", F.coalesce("damaged", "leaf"))
+    return check_proofs(claimed, "claimed").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import merkle_manifest
 
@@ -64,6 +65,19 @@ def test_manifest_matches_plain_tree(spark, height):
     assert {tuple(r) for r in lone} == expected(rows[70:71])
 
 
+def test_rows_are_hashed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def text(number: int) -> str:
+        made.add(1)
+        return f"text {number}"
+
+    texts = F.udf(text, "string").asNondeterministic()
+    table = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"), F.lit("en").alias("lang"), F.lit(8).alias("n_chars"), texts("id").alias("text"))
+    assert merkle_manifest.manifest_report(table).count() == 200
+    assert made.value == 200
+
+
 @pytest.mark.parametrize("leaves", [1, 2, 3, 4, 9, 10, 26, 28, 81])
 def test_positions_follow_completion_order(leaves):
     nodes = [digest(str(k)) for k in range(leaves)]
