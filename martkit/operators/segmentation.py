@@ -1,8 +1,8 @@
 """Customer segmentation: RFM features, z-scores and k-means.
 
-Features are computed with aggregates (facts are first reduced to one row per
-customer version and order), so a customer holding a large share of the lines
-is reduced map-side. Clustering runs on the executors with MLlib; only the k
+Features are computed with aggregates: facts are dealt to tasks by customer and
+order and reduced to one row each, so a customer holding a large share of the
+lines is spread over many tasks. Clustering runs on the executors with MLlib; only the k
 centres and the cost of each start reach the driver. Points are never
 collected.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from martkit.functions.keys import spread_rows
 from martkit.operators.reports import dated_facts
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -44,18 +45,19 @@ def rfm_features(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     Recency is measured from the day after the last sale over all joined rows;
     versions of one customer merge on ``customer_id``.
     """
-    per_order = dated_facts(fact).groupBy("customer_key", "sale_id").agg(
+    ids = dim_customer.select("customer_key", "customer_id")
+    sales = dated_facts(fact).select("customer_key", "sale_id", "_date", "total_amount")
+    per_order = spread_rows(sales.join(ids, "customer_key"), fact.count(), "customer_id", "sale_id").groupBy("customer_id", "sale_id").agg(
         F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount")
     )
-    ids = dim_customer.select("customer_key", "customer_id")
-    joined = per_order.join(ids, "customer_key")
-    per_customer = joined.groupBy("customer_id").agg(
+    per_customer = per_order.groupBy("customer_id").agg(
         F.max("_last").alias("_last"),
-        F.count_distinct("sale_id").alias("frequency"),
+        F.count("sale_id").alias("frequency"),
         F.sum("_amount").alias("_monetary"),
     )
     # One-row global snapshot date attached to every customer.
-    snapshot = per_customer.agg(F.date_add(F.max("_last"), 1).alias("_snapshot"))
+    last_days = sales.groupBy("customer_key").agg(F.max("_date").alias("_last")).join(ids, "customer_key")
+    snapshot = last_days.agg(F.date_add(F.max("_last"), 1).alias("_snapshot"))
     return per_customer.crossJoin(F.broadcast(snapshot)).select(
         "customer_id",
         F.datediff("_snapshot", "_last").cast("int").alias("recency"),
