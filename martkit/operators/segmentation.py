@@ -70,16 +70,14 @@ def rfm_at(fact: DataFrame, dim_customer: DataFrame, snapshots: Sequence[str]) -
     """Recency, frequency and monetary value as they were at each of several dates, from one scan of the facts.
 
     Only sales before a snapshot count for it, and recency is the days up to it.
-    Sales are summed per order and period between snapshots; what held at a
-    snapshot is merged from the periods before it. One row per ``snapshot`` and
+    Each order is summed up to every snapshot, then each customer. One row per ``snapshot`` and
     customer with a sale before it.
     """
     ids = dim_customer.select("customer_key", "customer_id")
     period = sum((F.col("_date") >= F.lit(s).cast("date")).cast("int") for s in snapshots)
     sales = dated_facts(fact).withColumn("_period", period).where(F.col("_period") < len(snapshots))
-    orders = sales.groupBy("customer_key", "sale_id", "_period").agg(F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount"))
-    orders = orders.join(ids, "customer_key").groupBy("customer_id", "sale_id", "_period").agg(F.max("_last").alias("_last"), F.sum("_amount").alias("_amount"))
-    per_order = orders.groupBy("customer_id", "sale_id").agg(F.min("_period").alias("_first"), *[
+    sales = sales.select("customer_key", "sale_id", "_period", F.col("_date").alias("_last"), F.col("total_amount").alias("_amount")).join(ids, "customer_key")
+    per_order = spread_rows(sales, fact.count(), "customer_id", "sale_id").groupBy("customer_id", "sale_id").agg(F.min("_period").alias("_first"), *[
         f(F.when(F.col("_period") <= i, F.col(c))).alias(f"{c}{i}") for i in range(len(snapshots)) for f, c in ((F.max, "_last"), (F.sum, "_amount"))])
     merged = per_order.groupBy("customer_id").agg(F.array(*[F.struct(
         F.lit(s).cast("date").alias("snapshot"), F.datediff(F.lit(s).cast("date"), F.max(f"_last{i}")).alias("recency"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -29,3 +30,11 @@ def test_features_are_grouped_in_small_tasks(fact, customers, capsys):
     assert {(r.customer_id, r.frequency, r.monetary) for r in found.collect()} == {("a", 60, 670.0), ("b", 30, 330.0)}
     found.explain()
     assert "hashpartitioning(customer_id" in (plan := capsys.readouterr().out) and ", 20), REPARTITION_BY_NUM" in plan
+
+
+def test_features_at_dates_are_grouped_in_small_tasks(fact, customers, capsys):
+    found = segmentation.rfm_at(fact, customers, ["2024-01-01", "2024-02-01"])
+    assert {(r.snapshot, r.customer_id, r.frequency, r.monetary) for r in found.collect()} == {
+        (date(2024, 2, 1), "a", 60, 670.0), (date(2024, 2, 1), "b", 30, 330.0)}
+    found.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
