@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import OPEN_END_DATE, date_from_key
+from martkit.functions.keys import spread_rows
 
 # Declared NOT NULL columns per table.
 NOT_NULL_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -174,13 +175,15 @@ FACT_VALUE_COLUMNS = (
 def duplicate_fact_loads(fact: DataFrame, columns: Sequence[str] = FACT_VALUE_COLUMNS) -> DataFrame:
     """Fact rows equal to an earlier row in every column but ``sale_key``.
 
-    Groups are found by an aggregate (partial before the shuffle, so a large
-    group of copies is reduced map-side); only groups with copies are joined
+    Rows are first dealt to small tasks by ``sale_key``. Groups are found by an
+    aggregate (partial in these tasks, so a large group of copies is reduced
+    before it meets in one task); only groups with copies are joined
     back, with NULL-safe equality on every column.
     """
     cols = list(columns)
     groups = (
-        fact.groupBy(*cols)
+        spread_rows(fact.select("sale_key", *cols), fact.count(), "sale_key")
+        .groupBy(*cols)
         .agg(F.min("sale_key").alias("kept_key"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .drop("_n")

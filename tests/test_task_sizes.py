@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from martkit.functions import keys
-from martkit.operators import segmentation
+from martkit.operators import audits, segmentation
 
 FACT = "sale_key long, sale_id string, date_key int, product_key long, customer_key long, region_key long, quantity int, discount decimal(5,2), total_amount decimal(12,2), profit decimal(12,2)"
 
@@ -38,3 +38,10 @@ def test_features_at_dates_are_grouped_in_small_tasks(fact, customers, capsys):
         (date(2024, 2, 1), "a", 60, 670.0), (date(2024, 2, 1), "b", 30, 330.0)}
     found.explain()
     assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_copies_are_sought_in_small_tasks(fact, capsys):
+    found = audits.duplicate_fact_loads(fact.unionAll(fact.withColumn("sale_key", fact.sale_key + 1000)))
+    assert {(r.sale_key, r.kept_key) for r in found.collect()} >= {(i + 1000, i) for i in range(180)}
+    found.explain()
+    assert ", 40), REPARTITION_BY_NUM" in capsys.readouterr().out
