@@ -1,7 +1,7 @@
 """Customer segmentation: RFM features, z-scores and k-means.
 
-Features are computed with aggregates: facts are dealt to tasks by customer and
-order and reduced to one row each, so a customer holding a large share of the
+Features are computed with aggregates: facts are reduced to one row per customer
+version before customers are joined, so a customer holding a large share of the
 lines is spread over many tasks. Clustering runs on the executors with MLlib; only the k
 centres and the cost of each start reach the driver. Points are never
 collected.
@@ -39,6 +39,24 @@ SEGMENTS_SCHEMA = StructType(
 )
 
 
+def _orders_begun(sales: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """How many orders each customer began in each period: ``customer_id``, ``_period`` and ``_orders``.
+
+    Orders are counted per customer version before customers are looked up, so
+    the sales of a large customer never meet in one task. Only an order shared by
+    several versions is followed by itself, as they may be the same customer.
+    """
+    bought = spread_rows(sales.select("sale_id", "customer_key", "_period"), rows, "sale_id")
+    bought = bought.groupBy("sale_id", "customer_key").agg(F.min("_period").alias("_period"))
+    shared = F.count("*").over(Window.partitionBy("sale_id")) > 1
+    counts = bought.withColumn("_shared", F.when(shared, F.struct("sale_id"))).groupBy("customer_key", "_period", "_shared").agg(F.count("*").alias("_orders"))
+    named = counts.join(ids, "customer_key")
+    alone = F.when(F.col("_shared").isNull(), F.col("_period")).alias("_alone")
+    return named.groupBy("customer_id", "_shared", alone).agg(
+        F.min("_period").alias("_period"), F.when(F.col("_shared").isNull(), F.sum("_orders")).otherwise(1).alias("_orders")
+    ).select("customer_id", "_period", "_orders")
+
+
 def rfm_features(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer id.
 
@@ -46,18 +64,16 @@ def rfm_features(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     versions of one customer merge on ``customer_id``.
     """
     ids = dim_customer.select("customer_key", "customer_id")
-    sales = dated_facts(fact).select("customer_key", "sale_id", "_date", "total_amount")
-    per_order = spread_rows(sales.join(ids, "customer_key"), fact.count(), "customer_id", "sale_id").groupBy("customer_id", "sale_id").agg(
-        F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount")
-    )
-    per_customer = per_order.groupBy("customer_id").agg(
+    sales = dated_facts(fact).withColumn("_period", F.lit(0))
+    per_version = sales.groupBy("customer_key").agg(F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount")).join(ids, "customer_key")
+    orders = _orders_begun(sales.where("sale_id is not null"), ids, fact.count())
+    per_customer = per_version.unionByName(orders, allowMissingColumns=True).groupBy("customer_id").agg(
         F.max("_last").alias("_last"),
-        F.count("sale_id").alias("frequency"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).alias("frequency"),
         F.sum("_amount").alias("_monetary"),
     )
     # One-row global snapshot date attached to every customer.
-    last_days = sales.groupBy("customer_key").agg(F.max("_date").alias("_last")).join(ids, "customer_key")
-    snapshot = last_days.agg(F.date_add(F.max("_last"), 1).alias("_snapshot"))
+    snapshot = per_version.agg(F.date_add(F.max("_last"), 1).alias("_snapshot"))
     return per_customer.crossJoin(F.broadcast(snapshot)).select(
         "customer_id",
         F.datediff("_snapshot", "_last").cast("int").alias("recency"),
@@ -67,21 +83,22 @@ def rfm_features(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def rfm_at(fact: DataFrame, dim_customer: DataFrame, snapshots: Sequence[str]) -> DataFrame:
-    """Recency, frequency and monetary value as they were at each of several dates, from one scan of the facts.
+    """Recency, frequency and monetary value as they were at each of several dates.
 
     Only sales before a snapshot count for it, and recency is the days up to it.
-    Each order is summed up to every snapshot, then each customer. One row per ``snapshot`` and
+    Sales are summed per customer and period between snapshots; what held at a
+    snapshot is merged from the periods before it. One row per ``snapshot`` and
     customer with a sale before it.
     """
     ids = dim_customer.select("customer_key", "customer_id")
     period = sum((F.col("_date") >= F.lit(s).cast("date")).cast("int") for s in snapshots)
     sales = dated_facts(fact).withColumn("_period", period).where(F.col("_period") < len(snapshots))
-    sales = sales.select("customer_key", "sale_id", "_period", F.col("_date").alias("_last"), F.col("total_amount").alias("_amount")).join(ids, "customer_key")
-    per_order = spread_rows(sales, fact.count(), "customer_id", "sale_id").groupBy("customer_id", "sale_id").agg(F.min("_period").alias("_first"), *[
-        f(F.when(F.col("_period") <= i, F.col(c))).alias(f"{c}{i}") for i in range(len(snapshots)) for f, c in ((F.max, "_last"), (F.sum, "_amount"))])
-    merged = per_order.groupBy("customer_id").agg(F.array(*[F.struct(
-        F.lit(s).cast("date").alias("snapshot"), F.datediff(F.lit(s).cast("date"), F.max(f"_last{i}")).alias("recency"),
-        F.count_if(F.col("_first") <= i).alias("frequency"), F.sum(f"_amount{i}").cast("double").alias("monetary"),
+    per_version = sales.groupBy("customer_key", "_period").agg(F.max("_date").alias("_last"), F.sum("total_amount").alias("_amount")).join(ids, "customer_key")
+    parts = per_version.unionByName(_orders_begun(sales, ids, fact.count()), allowMissingColumns=True)
+    until = lambda i, c: F.when(F.col("_period") <= i, F.col(c))
+    merged = parts.groupBy("customer_id").agg(F.array(*[F.struct(
+        F.lit(s).cast("date").alias("snapshot"), F.datediff(F.lit(s).cast("date"), F.max(until(i, "_last"))).alias("recency"),
+        F.sum(until(i, "_orders")).alias("frequency"), F.sum(until(i, "_amount")).cast("double").alias("monetary"),
     ) for i, s in enumerate(snapshots)]).alias("_at"))
     return merged.select(F.explode("_at").alias("_s"), "customer_id").where("_s.frequency > 0").select(
         "_s.snapshot", "customer_id", "_s.recency", "_s.frequency", "_s.monetary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -40,6 +41,24 @@ def test_features_at_dates_are_grouped_in_small_tasks(fact, customers, capsys):
     assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_sales_of_a_large_customer_are_spread_over_tasks(fact, customers, capsys):
+    for found in (segmentation.rfm_features(fact, customers), segmentation.rfm_at(fact, customers, ["2024-02-01"])):
+        assert {r.customer_id: r.frequency for r in found.collect()} == {"a": 60, "b": 30}
+        found.explain()
+        dealt = re.findall(r"hashpartitioning\((\w+)#[^)]*, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
+        assert set(dealt) == {"sale_id"}
+
+
+def test_an_order_shared_by_versions_of_a_customer_counts_once(spark, customers):
+    sales = [("o1", 0, 1), ("o1", 1, 40), ("o1", 2, 40), ("o2", 0, 1), ("o2", 0, 2), ("o3", 1, 40)]
+    days = {1: 20240101, 2: 20240102, 40: 20240209}
+    fact = spark.createDataFrame([(i, o, days[d], 1, c, 1, 1, None, Decimal(5), None) for i, (o, c, d) in enumerate(sales)], FACT)
+    found = segmentation.rfm_features(fact, customers).collect()
+    assert {(r.customer_id, r.recency, r.frequency, r.monetary) for r in found} == {("a", 1, 3, 25.0), ("b", 1, 1, 5.0)}
+    found = segmentation.rfm_at(fact, customers, ["2024-02-01", "2024-03-01"]).collect()
+    assert {(r.snapshot.month, r.customer_id, r.frequency, r.monetary) for r in found} == {(2, "a", 2, 15.0), (3, "a", 3, 25.0), (3, "b", 1, 5.0)}
+
+
 def test_copies_are_sought_in_small_tasks(fact, capsys):
     found = audits.duplicate_fact_loads(fact.unionAll(fact.withColumn("sale_key", fact.sale_key + 1000)))
     assert {(r.sale_key, r.kept_key) for r in found.collect()} >= {(i + 1000, i) for i in range(180)}
