@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_from_key, is_weekend, padded_month_name
+from martkit.functions.keys import spread_rows
 
 MONEY_SUM = "decimal(22,2)"
 MONEY_AVG = "decimal(16,6)"
@@ -367,13 +368,17 @@ FROM fact_sales
 
 
 def kpis(fact: DataFrame) -> DataFrame:
-    """One row of headline totals over the whole fact table (no joins)."""
-    return fact.agg(
-        _money_sum("total_amount").alias("total_revenue"),
-        _money_sum("profit").alias("total_profit"),
-        F.count_distinct("sale_id").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    """One row of headline totals over the whole fact table.
+
+    Orders are counted in tasks of bounded size, as almost every one is a group of its own.
+    """
+    orders = spread_rows(fact.select("sale_id"), fact.count(), "sale_id").distinct().agg(F.count("sale_id").alias("total_orders"))
+    totals = _by_key(fact, ["customer_key"], with_profit=True).agg(
+        _money_sum("_rev").alias("total_revenue"),
+        _money_sum("_prof").alias("total_profit"),
+        F.count("customer_key").alias("total_customers"),
     )
+    return totals.crossJoin(F.broadcast(orders)).select("total_revenue", "total_profit", "total_orders", "total_customers")
 
 
 TOP_CITIES_SQL = """

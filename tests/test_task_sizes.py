@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from martkit.functions import keys
-from martkit.operators import audits, segmentation
+from martkit.operators import audits, reports, segmentation
 
 FACT = "sale_key long, sale_id string, date_key int, product_key long, customer_key long, region_key long, quantity int, discount decimal(5,2), total_amount decimal(12,2), profit decimal(12,2)"
 
@@ -59,6 +59,13 @@ def test_an_order_shared_by_versions_of_a_customer_counts_once(spark, customers)
     assert {(r.snapshot.month, r.customer_id, r.frequency, r.monetary) for r in found} == {(2, "a", 2, 15.0), (3, "a", 3, 25.0), (3, "b", 1, 5.0)}
 
 
+def test_headline_orders_are_counted_in_small_tasks(fact, capsys):
+    found = reports.kpis(fact)
+    assert found.collect() == [(Decimal(1000), None, 90, 3)]
+    found.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_copies_are_sought_in_small_tasks(fact, capsys):
     found = audits.duplicate_fact_loads(fact.unionAll(fact.withColumn("sale_key", fact.sale_key + 1000)))
     assert {(r.sale_key, r.kept_key) for r in found.collect()} >= {(i + 1000, i) for i in range(180)}
